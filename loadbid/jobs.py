@@ -398,3 +398,41 @@ def approx_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reporting_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_reporting_points(readings_of(spark, data_dir), registry_of(spark, data_dir), SITE)
+
+
+# Reference SQL of the jobs, with the site's parameters filled in.
+
+_SQL_RANGES = {
+    "forecast_backtest": (HISTORY_FIRST_DAY, BACKTEST_LAST_DAY),
+    "rolling_weekday_forecast": (READING_FIRST_DAY, DELIVERY_DAY),
+}
+
+REFERENCE_SQL_JOBS = [
+    "ingest_meter_readings", "load_meter_registry", "ingest_zonal_prices",
+    "load_forecast", "day_ahead_bids", "archive_bids", "daily_bid_report", "daily_bid_run",
+    "upsert_bid_history", "consumption_extract", "meter_hourly_load",
+    "client_hourly_load", "element_hourly_load", "zone_hourly_load", "weekday_hour_profile",
+    "client_daily_energy", "load_rollup_hierarchy", "element_daily_peak", "top_elements_by_energy",
+    "meter_load_share", "served_zones", "bid_calendar", "archive_preview", "element_zone_conflicts",
+    "zone_weekday_price_profile", "zone_price_profile", "price_spread_signal", "spread_tier_frequency",
+    "daily_price_stats", "price_coverage_gaps", "price_quality_report", "rolling_price_spread",
+    "bid_cost_estimate", "imbalance_settlement", "history_zone_report", "bid_factor_audit",
+    "withheld_elements", "dedupe_bid_history", "bid_history_daily_totals", "bid_day_over_day_change",
+    "bid_vs_actual", "forecast_backtest", "load_forecast_as_of", "rolling_weekday_forecast",
+    "reading_validation_report", "orphan_readings", "duplicate_registry_ids", "client_name_variants",
+    "meter_interval_completeness", "duplicate_readings", "late_readings", "reading_arrival_lag",
+    "reading_value_outliers", "reactive_power_factor",
+]
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what job `name` returns, over views named after the inputs."""
+    from loadbid.operators.sql import reference_sql as render
+
+    (lossy, factor), = SITE.loss_factors
+    first_day, last_day = _SQL_RANGES.get(name, (HISTORY_FIRST_DAY, DELIVERY_DAY))
+    file_name = {"daily_bid_run": "day_ahead_bids"}.get(name, name)
+    return render(
+        file_name, bid_date=DELIVERY_DAY, excluded=SITE.excluded_clients[0], lossy=lossy, loss_factor=factor,
+        cutoff=AS_OF_CUTOFF, first_day=first_day, last_day=last_day,
+    )
