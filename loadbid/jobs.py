@@ -436,3 +436,27 @@ def reference_sql(name: str) -> str:
         file_name, bid_date=DELIVERY_DAY, excluded=SITE.excluded_clients[0], lossy=lossy, loss_factor=factor,
         cutoff=AS_OF_CUTOFF, first_day=first_day, last_day=last_day,
     )
+
+
+# Learned forecast and anomaly scores
+
+TRAIN_FIRST_DAY = READING_FIRST_DAY
+TRAIN_LAST_DAY = dt.date(2026, 11, 22)
+TEST_FIRST_DAY = dt.date(2026, 11, 23)
+TEST_LAST_DAY = dt.date(2026, 11, 29)
+
+
+def learned_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from loadbid.operators.learned import learned_load_forecast as fit_and_forecast
+
+    store = fresh_store(spark, data_dir, "learned_load_forecast")
+    return fit_and_forecast(
+        spark, _element_load(spark, data_dir), TRAIN_FIRST_DAY, TRAIN_LAST_DAY, TEST_FIRST_DAY, TEST_LAST_DAY,
+        f"{store.root}/model",
+    )
+
+
+def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from loadbid.operators.anomaly import reading_anomaly_scores as score
+
+    return score(readings_of(spark, data_dir), registry_of(spark, data_dir), SITE)
