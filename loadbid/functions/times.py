@@ -6,6 +6,10 @@ ignored: only the text after the last blank counts. A time is valid when that
 text is three colon-separated integers with hours 0-24, minutes 0-59 and
 seconds 0-59. `24:00:00` (an interval labelled by its end) is midnight at the
 start of the same reading date, as the bid rules have always treated it.
+
+Validity is one regular expression that also checks the ranges, and each
+part is cut out with `substring_index`, so a row is scanned a few times at
+most; these expressions run on every reading.
 """
 
 from __future__ import annotations
@@ -13,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HMS = r"^[0-9]+:[0-9]+:[0-9]+$"
+# H:M:S with hours 0-24, minutes and seconds 0-59; leading zeros allowed.
+_VALID_HMS = r"^0*([0-9]|1[0-9]|2[0-4]):0*([0-9]|[1-5][0-9]):0*([0-9]|[1-5][0-9])$"
 
 
 def _clock_text(read_time: Column) -> Column:
@@ -21,18 +26,17 @@ def _clock_text(read_time: Column) -> Column:
 
 
 def time_parts(read_time: Column) -> tuple[Column, Column, Column]:
-    """(hours, minutes, seconds) as ints, or nulls when the text is not H:M:S."""
+    """(hours, minutes, seconds) as ints; meaningful for valid times only."""
     text = _clock_text(read_time)
-    shaped = text.rlike(_HMS)
-    parts = [F.when(shaped, F.split_part(text, F.lit(":"), F.lit(i)).try_cast("int")) for i in (1, 2, 3)]
-    return parts[0], parts[1], parts[2]
+    h = F.substring_index(text, ":", 1).try_cast("int")
+    m = F.substring_index(F.substring_index(text, ":", 2), ":", -1).try_cast("int")
+    s = F.substring_index(text, ":", -1).try_cast("int")
+    return h, m, s
 
 
 def valid_time(read_time: Column) -> Column:
     """True when the reading time parses; false (never null) otherwise."""
-    h, m, s = time_parts(read_time)
-    ok = h.between(0, 24) & m.between(0, 59) & s.between(0, 59)
-    return F.coalesce(ok, F.lit(False))
+    return F.coalesce(_clock_text(read_time).rlike(_VALID_HMS), F.lit(False))
 
 
 def normalized_time(read_time: Column) -> Column:
