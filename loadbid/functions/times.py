@@ -42,7 +42,8 @@ def valid_time(read_time: Column) -> Column:
 def normalized_time(read_time: Column) -> Column:
     """Zero-padded HH:MM:SS of a valid time (hour 24 kept as 24)."""
     h, m, s = time_parts(read_time)
-    return F.format_string("%02d:%02d:%02d", h, m, s)
+    two = [F.lpad(part.cast("string"), 2, "0") for part in (h, m, s)]
+    return F.concat_ws(":", *two)
 
 
 def reading_hour(read_time: Column) -> Column:
@@ -54,7 +55,7 @@ def reading_hour(read_time: Column) -> Column:
 def reading_timestamp(read_date: Column, read_time: Column) -> Column:
     """Reading date at the time of day, hours taken modulo 24 (zone-free)."""
     h, m, s = time_parts(read_time)
-    return F.make_timestamp_ntz(
+    return F.try_make_timestamp_ntz(
         F.year(read_date), F.month(read_date), F.dayofmonth(read_date),
         F.pmod(h, F.lit(24)), m, s.cast("decimal(8,6)"),
     )
