@@ -78,6 +78,7 @@ def element_link_groups(registry: DataFrame, max_iterations: int = 100, checkpoi
     """
     edges = registry.where(F.col("element").isNotNull()).select("client_id", "element").distinct().cache()
     labels = edges.select("element").distinct().withColumn("label", F.col("element"))
+    previous = None
     for i in range(max_iterations):
         point_label = edges.join(labels, "element").groupBy("client_id").agg(F.min("label").alias("plabel"))
         proposed = edges.join(point_label, "client_id").groupBy("element").agg(F.min("plabel").alias("new_label"))
@@ -90,6 +91,9 @@ def element_link_groups(registry: DataFrame, max_iterations: int = 100, checkpoi
         else:
             updated = updated.cache()
         changed = updated.where(F.col("changed")).limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("element", "label")
         if changed == 0:
             break

@@ -86,7 +86,9 @@ def read_day(spark: SparkSession, table: str, schema: T.StructType, bid_date: dt
 
 
 def write_bid_snapshot(bids: DataFrame, store: BidStore, bid_date: dt.date) -> None:
-    write_day(bids.select(*schemas.BID_COLUMNS), store.snapshot, bid_date)
+    """Replace D's snapshot; rows are sorted by zone, element and hour inside each file."""
+    ordered = bids.select(*schemas.BID_COLUMNS).sortWithinPartitions("zone", "element", "hour")
+    write_day(ordered, store.snapshot, bid_date)
 
 
 def read_bid_snapshot(spark: SparkSession, store: BidStore, bid_date: dt.date) -> DataFrame:
