@@ -61,9 +61,54 @@ def reading_timestamp(read_date: Column, read_time: Column) -> Column:
     )
 
 
+_DAY_MICROS = 86_400_000_000
+
+
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, from its fields.
+
+    Built from the date and the clock fields, which never involve a time zone,
+    so DST gaps of the session zone cannot shift it.
+    """
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        F.unix_date(ts.cast("date")).cast("long") * F.lit(_DAY_MICROS)
+        + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """Fractional hours from start to end (timestamps without zone)."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(3.6e9)
+    return (wall_clock_micros(end) - wall_clock_micros(start)) / F.lit(3.6e9)
+
+
+def event_time(wall_clock_ts: Column) -> Column:
+    """A zone-free timestamp as the instant with the same UTC reading.
+
+    Streaming watermarks need zoned timestamps; mapping by the epoch offset
+    (not by a cast) keeps hours intact whatever the session time zone.
+    """
+    return F.timestamp_micros(wall_clock_micros(wall_clock_ts))
+
+
+def wall_clock(instant: Column) -> Column:
+    """The inverse of event_time."""
+    micros = F.unix_micros(instant)
+    days = F.floor(micros / F.lit(_DAY_MICROS))
+    rest = micros - days * F.lit(_DAY_MICROS)
+    day = F.date_from_unix_date(days.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        F.floor(rest / F.lit(3_600_000_000)).cast("int"),
+        F.floor((rest % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"),
+        ((rest % F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)"),
+    )
+
+
+def epoch_millis(wall_clock_ts: Column) -> Column:
+    return F.floor(wall_clock_micros(wall_clock_ts) / F.lit(1000)).cast("long")
 
 
 def midnight(day: Column) -> Column:

@@ -424,6 +424,12 @@ REFERENCE_SQL_JOBS = [
     "reading_value_outliers", "reactive_power_factor",
 ]
 
+# Streaming jobs whose final table has a reference statement of its own.
+REFERENCE_SQL_STREAMS = [
+    "stream_meter_ingest", "stream_reading_dedup", "stream_element_hourly_load", "zone_daily_energy_settled",
+    "stream_arrival_monitor", "meter_outage_sessions", "realtime_spread_alerts",
+]
+
 
 def reference_sql(name: str) -> str:
     """DuckDB SQL stating what job `name` returns, over views named after the inputs."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbid.functions.times import midnight, valid_time
+from loadbid.functions.times import event_time, midnight, valid_time, wall_clock
 from loadbid.plans.store import path_exists
 
 OUTPUT = T.StructType([
@@ -47,15 +47,15 @@ def _rollup(per_client: DataFrame) -> DataFrame:
         F.sum("n_null_kwh").cast("long").alias("n_null_kwh"),
         F.sum("n_late").cast("long").alias("n_late"),
     ).select(
-        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+        wall_clock(F.col("window.start")).alias("window_start"),
+        wall_clock(F.col("window.end")).alias("window_end"),
         "n_rows", "n_clients", "n_invalid", "n_null_kwh", "n_late",
     )
 
 
 def _arrived(readings: DataFrame) -> DataFrame:
-    # Event time must be a zoned timestamp; windows are cast back to wall-clock time.
-    return readings.withColumn("arrived", F.col("loaded_at").cast("timestamp"))
+    # Event time must be a zoned timestamp; windows are mapped back to wall-clock time.
+    return readings.withColumn("arrived", event_time(F.col("loaded_at")))
 
 
 def arrival_windows(readings: DataFrame, late_after_days: int = 2) -> DataFrame:

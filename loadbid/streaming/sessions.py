@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbid.functions.times import wall_clock_micros
+
 
 def meter_outage_sessions(clean_readings: DataFrame, gap_hours: float = 3.0) -> DataFrame:
     stamps = clean_readings.groupBy("client_id", "read_ts").agg(F.count(F.lit(1)).alias("cnt"))
     w = Window.partitionBy("client_id").orderBy("read_ts")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("read_ts").over(w), F.col("read_ts"))
+    gap = wall_clock_micros(F.col("read_ts")) - F.lag(wall_clock_micros(F.col("read_ts"))).over(w)
     starts = stamps.withColumn(
         "new_session", F.when(gap.isNull() | (gap > F.lit(int(gap_hours * 3600 * 1_000_000))), 1).otherwise(0)
     ).withColumn("session", F.sum("new_session").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -28,7 +30,8 @@ def meter_outage_sessions(clean_readings: DataFrame, gap_hours: float = 3.0) ->
     ws = Window.partitionBy("client_id").orderBy("session_start")
     return sessions.select(
         "client_id", "session_start", "session_end", "n_rows",
-        (F.timestamp_diff("MICROSECOND", F.lag("session_end").over(ws), F.col("session_start")) / 3.6e9).alias(
-            "gap_before_hours"
-        ),
+        (
+            (wall_clock_micros(F.col("session_start")) - F.lag(wall_clock_micros(F.col("session_end"))).over(ws))
+            / F.lit(3.6e9)
+        ).alias("gap_before_hours"),
     )

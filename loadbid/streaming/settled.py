@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from loadbid.functions.times import epoch_millis, event_time
 from loadbid.operators.load import bid_load_rows
 from loadbid.plans.store import path_exists
 from loadbid.settings import BidSettings
@@ -72,8 +73,8 @@ def start_zone_daily_settled(
     close = closing_instant(F.col("read_date"), close_after_days)
     counted = rows.where(F.col("loaded_at") < close).select(
         "zone", "read_date", "kwh",
-        F.col("loaded_at").cast("timestamp").alias("arrived"),
-        (F.unix_micros(close.cast("timestamp")) / 1000).cast("long").alias("close_ms"),
+        event_time(F.col("loaded_at")).alias("arrived"),
+        epoch_millis(close).alias("close_ms"),
     )
     settled = (
         counted.withWatermark("arrived", watermark_delay)

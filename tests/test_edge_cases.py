@@ -159,3 +159,23 @@ def test_history_append_twice_gives_two_copies_and_upsert_is_idempotent(spark, s
     assert S.read_history_table(spark, store).count() == 8
     S.upsert_bid_history(spark, rows, store, G.D, "merge")
     assert S.read_history_table(spark, store).count() == 8
+
+
+def test_hour_arithmetic_ignores_the_session_time_zone(spark):
+    from loadbid.functions.times import event_time, hours_between, midnight, wall_clock
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2026-03-08 does not exist in New York; zone-free arithmetic must not care.
+        df = spark.createDataFrame([("2026-03-08 02:30:00.5",)], "s string").select(
+            F.col("s").cast("timestamp_ntz").alias("t")
+        )
+        row = df.select(
+            hours_between(midnight(F.col("t").cast("date")), F.col("t")).alias("h"),
+            wall_clock(event_time(F.col("t"))).cast("string").alias("back"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.h == pytest.approx(2.5 + 0.5 / 3600)
+    assert row.back == "2026-03-08 02:30:00.5"

@@ -19,3 +19,13 @@ def test_job_matches_reference_sql(spark, name):
     expected = duckdb_result(data_dir, jobs.reference_sql(name))
     expected = expected[list(actual.columns)] if set(actual.columns) <= set(expected.columns) else expected
     assert_same_rows(actual, expected)
+
+
+def test_outage_sessions_match_reference_sql(spark):
+    from loadbid.sources.ingest import clean_readings
+    from loadbid.streaming.sessions import meter_outage_sessions
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    actual = meter_outage_sessions(clean_readings(jobs.readings_of(spark, data_dir))).toPandas()
+    expected = duckdb_result(data_dir, jobs.reference_sql("meter_outage_sessions"))[list(actual.columns)]
+    assert_same_rows(actual, expected)
