@@ -93,7 +93,10 @@ def late_readings(readings: DataFrame, late_after_days: int = 2) -> DataFrame:
 
 
 def reading_arrival_lag(readings: DataFrame) -> DataFrame:
-    """Exact nearest-rank median and 95th percentile of arrival lag per reading date."""
+    """Exact nearest-rank median and 95th percentile of arrival lag per reading date.
+
+    Ranks are found by refinement over day, minute and exact-value buckets.
+    """
     lags = readings.where(F.col("read_date").isNotNull() & F.col("loaded_at").isNotNull()).select(
         "read_date", hours_between(midnight(F.col("read_date")), F.col("loaded_at")).alias("lag_hours")
     )
@@ -107,7 +110,7 @@ def reading_arrival_lag(readings: DataFrame) -> DataFrame:
             F.struct(F.lit("p95").alias("label"), F.ceil(F.col("n_rows") * 0.95).alias("rank")),
         )).alias("t"),
     ).select("read_date", "t.label", "t.rank")
-    picked = value_at_rank(lags, ["read_date"], "lag_hours", targets, width=1.0 / 60.0)
+    picked = value_at_rank(lags, ["read_date"], "lag_hours", targets, widths=(24.0, 1.0 / 60.0))
     wide = picked.groupBy("read_date").pivot("label", ["p50", "p95"]).agg(F.first("lag_hours"))
     return stats.join(wide, "read_date", "left").select(
         "read_date", "n_rows",
@@ -120,7 +123,7 @@ def reading_value_outliers(readings: DataFrame, high_multiple: float = 100.0) ->
     valued = readings.where(F.col("kwh").isNotNull())
     counts = valued.groupBy("client_id").agg(F.count(F.lit(1)).alias("n"))
     targets = counts.select("client_id", F.lit("median").alias("label"), F.ceil(F.col("n") / 2.0).alias("rank"))
-    med = value_at_rank(valued.select("client_id", "kwh"), ["client_id"], "kwh", targets, width=0.01).select(
+    med = value_at_rank(valued.select("client_id", "kwh"), ["client_id"], "kwh", targets).select(
         "client_id", F.col("kwh").alias("median_kwh")
     )
     flagged = valued.join(med, "client_id").withColumn(

@@ -1,39 +1,57 @@
 """Exact order statistics per group without gathering a group in one task.
 
-A value at a given ascending rank is found in two passes: a histogram of
-fixed-width buckets per group locates the bucket holding the rank (running
-counts over buckets, one window row per occupied bucket), and only the rows of
-that bucket are then ordered to pick the value. A hot group therefore never
-has to be sorted whole; the work per group is bounded by the number of
-occupied buckets plus the size of one bucket.
+The value at an ascending rank is found by refinement. Level one counts the
+group's rows per coarse bucket and keeps running counts over the buckets (one
+window row per occupied bucket); the bucket holding the rank, and the rank
+inside it, follow. Each further level does the same with finer buckets over
+the rows of the bucket found, and the last level buckets by the exact value,
+whose bucket is the answer. No level orders raw rows, so a hot group costs a
+few histogram passes; the work per group is bounded by occupied buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbid.operators.joins import join_dimension
+
+
+def _bucket(width: float | None):
+    return F.col("_v") if width is None else F.floor(F.col("_v") / F.lit(width)).cast("long")
+
 
 def value_at_rank(
-    rows: DataFrame, keys: list[str], value: str, targets: DataFrame, width: float
+    rows: DataFrame, keys: list[str], value: str, targets: DataFrame,
+    widths: tuple[float, ...] = (), row_limit: int = 2_000_000,
 ) -> DataFrame:
     """Value of ascending 1-based rank `rank` for each (keys, label) target.
 
     rows: keys + value (no nulls). targets: keys + label + rank.
+    widths: bucket widths, coarse to fine; an exact level always follows.
     Returns keys + label + value.
     """
-    bucket: Column = F.floor(F.col(value) / F.lit(width)).cast("long")
-    binned = rows.select(*keys, F.col(value), bucket.alias("_bucket"))
-    hist = binned.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("_cum", F.sum("_cnt").over(w))
-    hit = cum.join(targets, keys).where(
-        (F.col("_cum") - F.col("_cnt") < F.col("rank")) & (F.col("rank") <= F.col("_cum"))
-    ).select(*keys, "label", "_bucket", (F.col("rank") - (F.col("_cum") - F.col("_cnt"))).alias("_r"))
-    members = binned.join(hit, keys + ["_bucket"])
-    order = Window.partitionBy(*keys, "label").orderBy(F.col(value))
-    return (
-        members.withColumn("_pos", F.row_number().over(order))
-        .where(F.col("_pos") == F.col("_r"))
-        .select(*keys, "label", F.col(value))
-    )
+    cand = rows.select(*keys, F.col(value).alias("_v"))
+    levels = list(widths) + [None]
+    hit = None
+    for i, width in enumerate(levels):
+        if i == 0:
+            src = cand.withColumn("_b", _bucket(width))
+            hist = src.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
+            order = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            cum = hist.withColumn("_cum", F.sum("_cnt").over(order)).join(
+                targets.select(*keys, "label", F.col("rank").alias("_r")), keys
+            )
+        else:
+            prev = hit.select(*keys, "label", F.col("_b").alias("_pb"), "_r")
+            src = cand.withColumn("_pb", _bucket(levels[i - 1]))
+            src = join_dimension(src, prev, keys + ["_pb"], "inner", row_limit).withColumn("_b", _bucket(width))
+            hist = src.groupBy(*keys, "label", "_r", "_b").agg(F.count(F.lit(1)).alias("_cnt"))
+            order = Window.partitionBy(*keys, "label").orderBy("_b").rowsBetween(
+                Window.unboundedPreceding, Window.currentRow
+            )
+            cum = hist.withColumn("_cum", F.sum("_cnt").over(order))
+        hit = cum.where((F.col("_cum") - F.col("_cnt") < F.col("_r")) & (F.col("_r") <= F.col("_cum"))).select(
+            *keys, "label", "_b", (F.col("_r") - (F.col("_cum") - F.col("_cnt"))).alias("_r")
+        )
+    return hit.select(*keys, "label", F.col("_b").alias(value))

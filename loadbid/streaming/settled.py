@@ -1,11 +1,14 @@
 """Daily zone energy from the reading stream, closed three days after each date.
 
 A bid load row counts only when it arrived before its read_date + 3 days at
-midnight, a rule of the row itself. Sums per (zone, read_date) live in
-per-group state (applyInPandasWithState); each group's event-time timeout is
-its closing instant, so the group is emitted once, when the arrival
-watermark passes it, and its state is dropped. Rows arriving after closure
-are filtered out before the state is touched, so a result is never revised.
+midnight, a rule of the row itself. Each counted row opens a session window
+on its arrival time whose gap reaches exactly that closing instant, so all
+rows of one (zone, read_date) end at the same instant and merge into one
+session. In append mode a session is emitted once, when the arrival
+watermark passes its end, and its state is dropped; rows arriving after
+closure are filtered out first, so a result is never revised. The
+aggregation is Spark's own, with partial merging of sessions before the
+shuffle, so a hot zone-day never travels as raw rows.
 
 When a bounded feed ends, dates not yet closed by the watermark are closed by
 `settle_open_days`, which computes them with the same rule from the feed's
@@ -17,9 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from loadbid.functions.times import epoch_millis, event_time
+from loadbid.functions.times import event_time, wall_clock_micros
 from loadbid.operators.load import bid_load_rows
 from loadbid.plans.store import path_exists
 from loadbid.settings import BidSettings
@@ -31,39 +33,12 @@ OUTPUT = T.StructType([
     T.StructField("mwh", T.DoubleType()),
     T.StructField("n_rows", T.LongType()),
 ])
-STATE = T.StructType([
-    T.StructField("kwh", T.DoubleType()),
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("close_ms", T.LongType()),
-])
 
 
 def closing_instant(read_date, close_after_days: int):
     return F.date_add(read_date, close_after_days).cast("timestamp_ntz")
 
 
-def _settle_function():
-    def settle(key, batches, state):
-        import pandas as pd
-
-        zone, read_date = key
-        if state.hasTimedOut:
-            kwh, n_rows, _ = state.get
-            state.remove()
-            yield pd.DataFrame({"zone": [zone], "read_date": [read_date], "mwh": [kwh / 1000.0], "n_rows": [n_rows]})
-            return
-        kwh, n_rows, close_ms = state.get if state.exists else (0.0, 0, None)
-        for pdf in batches:
-            kwh += float(pdf["kwh"].sum())
-            n_rows += int(len(pdf))
-            close_ms = int(pdf["close_ms"].max())
-        state.update((kwh, n_rows, close_ms))
-        state.setTimeoutTimestamp(close_ms)
-        yield pd.DataFrame({"zone": [], "read_date": [], "mwh": [], "n_rows": []})
-
-    return settle
-
-
 def start_zone_daily_settled(
     spark: SparkSession, feed: DataFrame, registry: DataFrame, settings: BidSettings,
     out_path: str, checkpoint: str, close_after_days: int = 3, watermark_delay: str = "1 hour",
@@ -74,16 +49,15 @@ def start_zone_daily_settled(
     counted = rows.where(F.col("loaded_at") < close).select(
         "zone", "read_date", "kwh",
         event_time(F.col("loaded_at")).alias("arrived"),
-        epoch_millis(close).alias("close_ms"),
+        (wall_clock_micros(close) - wall_clock_micros(F.col("loaded_at"))).alias("until_close"),
     )
+    gap = F.concat(F.col("until_close").cast("string"), F.lit(" microseconds"))
     settled = (
         counted.withWatermark("arrived", watermark_delay)
-        .groupBy("zone", "read_date")
-        .applyInPandasWithState(_settle_function(), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        .groupBy("zone", "read_date", F.session_window("arrived", gap))
+        .agg((F.sum("kwh") / 1000.0).alias("mwh"), F.count(F.lit(1)).alias("n_rows"))
+        .select("zone", "read_date", "mwh", "n_rows")
     )
-    # A computed projection turns the operator's columnar rows into the row
-    # format the file sink writes.
-    settled = settled.select("zone", "read_date", (F.col("mwh") + F.lit(0.0)).alias("mwh"), "n_rows")
     writer = (
         settled.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)

@@ -143,3 +143,25 @@ def test_rollups_conserve_energy_and_ignore_partitioning(spark, rows, parts):
     many = element.orderBy(*key).collect()
     assert [tuple(r)[:4] for r in one_part] == [tuple(r)[:4] for r in many]
     assert [r.mwh for r in one_part] == pytest.approx([r.mwh for r in many], abs=1e-9)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    values=st.lists(st.tuples(st.integers(0, 2), st.floats(-50, 50, allow_nan=False, width=32)), min_size=1, max_size=60),
+    q=st.sampled_from([0.05, 0.5, 0.95, 1.0]),
+)
+def test_value_at_rank_equals_sorting(spark, values, q):
+    import math
+
+    from loadbid.operators.ranks import value_at_rank
+
+    rows = spark.createDataFrame([(k, float(v)) for k, v in values], "k int, v double")
+    counts = defaultdict(list)
+    for k, v in values:
+        counts[k].append(float(v))
+    targets = spark.createDataFrame(
+        [(k, "q", max(1, math.ceil(q * len(vs)))) for k, vs in counts.items()], "k int, label string, rank long"
+    )
+    got = {r.k: r.v for r in value_at_rank(rows, ["k"], "v", targets, widths=(10.0, 0.5)).collect()}
+    want = {k: sorted(vs)[max(1, math.ceil(q * len(vs))) - 1] for k, vs in counts.items()}
+    assert got == want
