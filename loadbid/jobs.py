@@ -17,7 +17,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbid.operators import approx, bids, forecast, history, load, prices, quality, registry
+from loadbid.operators import anomaly, approx, bids, forecast, history, learned, load, prices, quality, registry
+from loadbid.operators.sql import reference_sql as render
 from loadbid.plans import daily_run
 from loadbid.plans.store import (
     BidStore, append_bid_history, ensure_checkpoint_dir, read_history_table, seed_history, upsert_bid_history,
@@ -433,8 +434,6 @@ REFERENCE_SQL_STREAMS = [
 
 def reference_sql(name: str) -> str:
     """DuckDB SQL stating what job `name` returns, over views named after the inputs."""
-    from loadbid.operators.sql import reference_sql as render
-
     (lossy, factor), = SITE.loss_factors
     first_day, last_day = _SQL_RANGES.get(name, (HISTORY_FIRST_DAY, DELIVERY_DAY))
     file_name = {"daily_bid_run": "day_ahead_bids"}.get(name, name)
@@ -453,16 +452,12 @@ TEST_LAST_DAY = dt.date(2026, 11, 29)
 
 
 def learned_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from loadbid.operators.learned import learned_load_forecast as fit_and_forecast
-
     store = fresh_store(spark, data_dir, "learned_load_forecast")
-    return fit_and_forecast(
+    return learned.learned_load_forecast(
         spark, _element_load(spark, data_dir), TRAIN_FIRST_DAY, TRAIN_LAST_DAY, TEST_FIRST_DAY, TEST_LAST_DAY,
         f"{store.root}/model",
     )
 
 
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    from loadbid.operators.anomaly import reading_anomaly_scores as score
-
-    return score(readings_of(spark, data_dir), registry_of(spark, data_dir), SITE)
+    return anomaly.reading_anomaly_scores(readings_of(spark, data_dir), registry_of(spark, data_dir), SITE)

@@ -18,11 +18,10 @@ def approx_hot_meters(readings: DataFrame, min_share: float = 0.01) -> DataFrame
     """Service points sending at least `min_share` of all reading rows.
 
     Per-point counts are a partial aggregate with one small row per point and
-    task, so they are computed exactly; the row total comes from the same
-    counts. The share bound is applied to those counts.
+    task, so they are computed exactly; the share bound is applied to them.
     """
-    counts = readings.groupBy("client_id").agg(F.count(F.lit(1)).alias("n_rows_est")).cache()
-    total = counts.agg(F.sum("n_rows_est")).first()[0] or 0
+    total = readings.count()
+    counts = readings.groupBy("client_id").agg(F.count(F.lit(1)).alias("n_rows_est"))
     return counts.where(F.col("n_rows_est") >= F.lit(min_share * total)).select(
         "client_id", "n_rows_est", (F.col("n_rows_est") / F.lit(float(max(total, 1)))).alias("share")
     )

@@ -15,7 +15,9 @@ broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbid.functions.times import reading_hour, valid_time
@@ -163,8 +165,6 @@ def element_daily_peak(element_load: DataFrame) -> DataFrame:
 
 def top_elements_by_energy(element_load: DataFrame, n: int = 20) -> DataFrame:
     """The n elements with the most energy, ranked (ties by zone, then element)."""
-    from pyspark.sql import Window
-
     totals = element_load.groupBy("zone", "element").agg(F.sum("mwh").alias("total_mwh"))
     order = [F.col("total_mwh").desc(), F.col("zone").asc(), F.col("element").asc()]
     top = totals.orderBy(*order).limit(n)
@@ -188,14 +188,12 @@ def meter_load_share(readings: DataFrame, registry: DataFrame, settings: BidSett
     )
 
 
-def consumption_extract(readings: DataFrame, registry: DataFrame, bid_date, settings: BidSettings) -> DataFrame:
+def consumption_extract(readings: DataFrame, registry: DataFrame, bid_date: dt.date, settings: BidSettings) -> DataFrame:
     """Lookback readings joined to the registry, excluded client removed, sorted.
 
     Rows come ordered by zone, read_date and read_time (nulls first); this is
     an extract for export, so the global sort is the point of the job.
     """
-    import datetime as dt
-
     lo = bid_date - dt.timedelta(days=settings.lookback_days)
     hi = bid_date - dt.timedelta(days=1)
     window = readings.where(F.col("read_date").between(F.lit(lo), F.lit(hi))).select(
