@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbid.operators.joins import join_dimension
 
 
 def _bucket(width: float | None):
@@ -23,18 +22,23 @@ def _bucket(width: float | None):
 
 def value_at_rank(
     rows: DataFrame, keys: list[str], value: str, targets: DataFrame,
-    widths: tuple[float, ...] = (), row_limit: int = 2_000_000,
+    widths: tuple[float, ...] = (), row_limit: int = 2_000_000, exact_rows: int = 1_000_000,
 ) -> DataFrame:
     """Value of ascending 1-based rank `rank` for each (keys, label) target.
 
     rows: keys + value (no nulls). targets: keys + label + rank.
-    widths: bucket widths, coarse to fine; an exact level always follows.
+    widths: bucket widths, coarse to fine; an exact level always follows, and
+    finer widths are skipped once every bucket found holds at most
+    `exact_rows` rows, the most the exact level then orders per group.
     Returns keys + label + value.
     """
     cand = rows.select(*keys, F.col(value).alias("_v"))
     levels = list(widths) + [None]
     hit = None
-    for i, width in enumerate(levels):
+    n_hit = 0
+    i = 0
+    while i < len(levels):
+        width = levels[i]
         if i == 0:
             src = cand.withColumn("_b", _bucket(width))
             hist = src.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -45,13 +49,26 @@ def value_at_rank(
         else:
             prev = hit.select(*keys, "label", F.col("_b").alias("_pb"), "_r")
             src = cand.withColumn("_pb", _bucket(levels[i - 1]))
-            src = join_dimension(src, prev, keys + ["_pb"], "inner", row_limit).withColumn("_b", _bucket(width))
+            # One row per group and label: broadcast when that count allows.
+            side = F.broadcast(prev) if n_hit <= row_limit else prev
+            src = src.join(side, keys + ["_pb"]).withColumn("_b", _bucket(width))
             hist = src.groupBy(*keys, "label", "_r", "_b").agg(F.count(F.lit(1)).alias("_cnt"))
             order = Window.partitionBy(*keys, "label").orderBy("_b").rowsBetween(
                 Window.unboundedPreceding, Window.currentRow
             )
             cum = hist.withColumn("_cum", F.sum("_cnt").over(order))
-        hit = cum.where((F.col("_cum") - F.col("_cnt") < F.col("_r")) & (F.col("_r") <= F.col("_cum"))).select(
-            *keys, "label", "_b", (F.col("_r") - (F.col("_cum") - F.col("_cnt"))).alias("_r")
+        found = cum.where((F.col("_cum") - F.col("_cnt") < F.col("_r")) & (F.col("_r") <= F.col("_cum"))).select(
+            *keys, "label", "_b", (F.col("_r") - (F.col("_cum") - F.col("_cnt"))).alias("_r"), "_cnt"
         )
+        if width is not None:
+            # The hit buckets are small (one per group and label) and feed the
+            # next level twice, so they are materialized once per level.
+            found = found.cache()
+            n_hit, largest = found.agg(F.count(F.lit(1)), F.max("_cnt")).first()
+            if hit is not None:
+                hit.unpersist()
+            if (largest or 0) <= exact_rows:
+                levels = levels[: i + 1] + [None]
+        hit = found
+        i += 1
     return hit.select(*keys, "label", F.col("_b").alias(value))
