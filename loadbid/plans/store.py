@@ -36,6 +36,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (overwriting one left by an earlier attempt)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    fs.create(hpath, True).close()
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the cluster's spark.checkpoint.dir; set `fallback` only where it is unset."""
     current = spark.sparkContext.getCheckpointDir()
@@ -142,17 +150,22 @@ def upsert_bid_history(spark: SparkSession, rows: DataFrame, store: BidStore, bi
 
 
 class RunLedger:
-    """Finished steps of named runs, kept as marker folders on shared storage."""
+    """Finished steps of named runs, kept as empty marker files on shared storage.
+
+    A marker is written only after its step's output has been committed, so a
+    step without a marker is redone; every step replaces only its own output,
+    which makes redoing it safe.
+    """
 
     def __init__(self, spark: SparkSession, store: BidStore):
         self.spark = spark
         self.root = store.ledger
 
     def _marker(self, run: str, step: str) -> str:
-        return f"{self.root}/run={run}/step={step}"
+        return f"{self.root}/run={run}/{step}.done"
 
     def done(self, run: str, step: str) -> bool:
-        return path_exists(self.spark, f"{self._marker(run, step)}/_SUCCESS")
+        return path_exists(self.spark, self._marker(run, step))
 
     def mark(self, run: str, step: str) -> None:
-        self.spark.range(1).select(F.lit(step).alias("step")).write.mode("overwrite").parquet(self._marker(run, step))
+        touch(self.spark, self._marker(run, step))
