@@ -422,7 +422,8 @@ REFERENCE_SQL_JOBS = [
     "bid_vs_actual", "forecast_backtest", "load_forecast_as_of", "rolling_weekday_forecast",
     "reading_validation_report", "orphan_readings", "duplicate_registry_ids", "client_name_variants",
     "meter_interval_completeness", "duplicate_readings", "late_readings", "reading_arrival_lag",
-    "reading_value_outliers", "reactive_power_factor",
+    "reading_value_outliers", "reactive_power_factor", "backfill_bid_snapshots", "bid_curves",
+    "element_link_groups",
 ]
 
 # Streaming jobs whose final table has a reference statement of its own.

@@ -15,6 +15,7 @@ ODD_JOBS = [
     "price_quality_report", "dedupe_bid_history", "bid_factor_audit", "reading_value_outliers",
     "reading_arrival_lag", "meter_interval_completeness", "load_rollup_hierarchy", "archive_bids",
     "upsert_bid_history", "ingest_meter_readings", "load_meter_registry", "price_coverage_gaps",
+    "bid_curves", "element_link_groups", "backfill_bid_snapshots",
 ]
 
 
