@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,17 @@ def merge_by_key(
     spark: SparkSession, updates: DataFrame, path: str, key: list[str], partition_col: str,
     null_safe: bool = False,
 ) -> None:
-    updates = updates.checkpoint(eager=True)
+    # The micro-batch is used several times below; persisting it keeps it from
+    # being recomputed. The merged rows are checkpointed reliably further down,
+    # because the files they come from are about to be overwritten.
+    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _merge(spark, updates, path, key, partition_col, null_safe)
+    finally:
+        updates.unpersist()
+
+
+def _merge(spark: SparkSession, updates: DataFrame, path: str, key: list[str], partition_col: str, null_safe: bool) -> None:
     has_delete = DELETE in updates.columns
     values = [c for c in updates.columns if c != DELETE]
     keep = updates.where(~F.col(DELETE)).select(*values) if has_delete else updates
@@ -50,8 +61,8 @@ def merge_by_key(
     else:
         kept = existing.join(keys, key, "left_anti")
     merged = kept.select(*values).unionByName(keep).checkpoint(eager=True)
-    merged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)
     filled = {r[0] for r in merged.select(partition_col).distinct().collect()}
+    merged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)
     empty = [p for p in parts if p not in filled and p is not None]
     if empty:
         blank = spark.createDataFrame([], keep.drop(partition_col).schema)
