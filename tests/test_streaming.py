@@ -70,7 +70,7 @@ def test_dedup_keeps_first_arrival_per_identity(spark, scratch_dir):
         spark, scratch_dir,
         lambda landing, root: [dedup.start_reading_dedup(spark, reading_stream(spark, landing, 1), f"{root}/out", f"{root}/chk")],
     )
-    got = read_keyed_table(spark, f"{root}/out", schemas.READINGS)
+    got = dedup.read_dedup_table(spark, f"{root}/out")
     expected = _all_readings(spark).groupBy(*dedup.IDENTITY).agg(F.min("loaded_at").alias("loaded_at"))
     assert got.count() == expected.count() == 9
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
@@ -141,3 +141,23 @@ def test_alert_is_replaced_then_withdrawn(spark, scratch_dir):
     assert set(got) == {2, 3}
     assert got[2].direction == "rt_high" and got[2].spread == pytest.approx(-0.9)
     assert got[3].direction == "da_high" and got[3].spread == float("inf")
+
+
+def test_dedup_moves_an_identity_when_an_earlier_copy_arrives_late(spark, scratch_dir):
+    root = f"{scratch_dir}/dedup-late-{uuid.uuid4().hex[:8]}"
+    landing = f"{root}/landing"
+    # Invented feed: the copy loaded first reaches the stream last.
+    feeds = [
+        [_reading(1, 1, "00:15:00", 10.0, 1.0, 50), _reading(2, 1, "00:15:00", 3.0, None, 51)],
+        [_reading(1, 1, "00:15:00", 10.0, 1.0, 60), _reading(3, 2, "bad", None, None, 61)],
+        [_reading(1, 1, "00:15:00", 10.0, 1.0, 5), _reading(2, 1, "00:15:00", 3.0, None, 70)],
+    ]
+    for rows in feeds:
+        spark.createDataFrame(rows, schemas.READINGS).coalesce(1).write.mode("append").parquet(landing)
+        run(dedup.start_reading_dedup(spark, reading_stream(spark, landing, 1), f"{root}/out", f"{root}/chk"))
+    got = {(r.client_id, r.read_time): r.loaded_at for r in dedup.read_dedup_table(spark, f"{root}/out").collect()}
+    assert got == {
+        (1, "00:15:00"): T0 + dt.timedelta(hours=5),
+        (2, "00:15:00"): T0 + dt.timedelta(hours=51),
+        (3, "bad"): T0 + dt.timedelta(hours=61),
+    }
