@@ -165,3 +165,34 @@ def test_value_at_rank_equals_sorting(spark, values, q):
     got = {r.k: r.v for r in value_at_rank(rows, ["k"], "v", targets, widths=(10.0, 0.5)).collect()}
     want = {k: sorted(vs)[max(1, math.ceil(q * len(vs))) - 1] for k, vs in counts.items()}
     assert got == want
+
+
+def _python_factor(da, rt):
+    if rt is None:
+        spread = None
+    elif rt == 0:
+        spread = float("inf") if (da or 0) > 0 else (float("-inf") if (da or 0) < 0 else None)
+        if da is None:
+            spread = None
+    elif da is None:
+        spread = 0.0
+    else:
+        spread = da / rt - 1
+    if spread is not None and spread <= -0.3:
+        return 1.2
+    if spread is not None and spread >= 0.3:
+        return 0.6
+    return 0.9
+
+
+price = st.one_of(st.none(), st.just(0.0), st.floats(-500, 500, allow_nan=False).map(lambda x: round(x, 2)))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=st.lists(st.tuples(price, price), min_size=1, max_size=50))
+def test_bid_factor_equals_plain_rule(spark, pairs):
+    from loadbid.functions.spread import bid_factor, price_spread
+
+    df = spark.createDataFrame(pairs, "da double, rt double")
+    got = [r.f for r in df.select(bid_factor(price_spread(F.col("da"), F.col("rt")), BidSettings()).alias("f")).collect()]
+    assert got == [_python_factor(da, rt) for da, rt in pairs]
