@@ -49,8 +49,12 @@ def _merge(spark: SparkSession, updates: DataFrame, path: str, key: list[str], p
     values = [c for c in updates.columns if c != DELETE]
     keep = updates.where(~F.col(DELETE)).select(*values) if has_delete else updates
     writer_opts = {"partitionOverwriteMode": "dynamic"}
+    # The tables kept this way hold aggregates (a few rows per key and day), so
+    # each day's rows are gathered into one writer instead of one file per task.
     if not path_exists(spark, path):
-        keep.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)
+        keep.repartition(partition_col).write.mode("overwrite").options(**writer_opts).partitionBy(
+            partition_col
+        ).parquet(path)
         return
     parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
     existing = spark.read.schema(keep.schema).parquet(path).where(_partition_filter(partition_col, parts))
@@ -60,7 +64,7 @@ def _merge(spark: SparkSession, updates: DataFrame, path: str, key: list[str], p
         kept = existing.join(keys, cond, "left_anti")
     else:
         kept = existing.join(keys, key, "left_anti")
-    merged = kept.select(*values).unionByName(keep).checkpoint(eager=True)
+    merged = kept.select(*values).unionByName(keep).repartition(partition_col).checkpoint(eager=True)
     filled = {r[0] for r in merged.select(partition_col).distinct().collect()}
     merged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)
     empty = [p for p in parts if p not in filled and p is not None]
