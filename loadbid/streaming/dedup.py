@@ -33,6 +33,7 @@ from loadbid.plans.store import path_exists, touch
 IDENTITY = ["client_id", "read_date", "read_time", "kwh", "kvarh"]
 COLUMNS = IDENTITY + ["loaded_at"]
 BATCH = "batch"
+WRITERS_PER_DAY = 8
 _STORED = T.StructType(schemas.READINGS.fields + [T.StructField(BATCH, T.LongType())])
 
 
@@ -84,8 +85,11 @@ def _write_batch(spark: SparkSession, touched: DataFrame, path: str, batch_id: i
         out = touched.where(
             (F.col("_first") == F.col("_last")) | (F.col("_min_at") == F.col("_last")) | F.lit(collided)
         ).select(*COLUMNS).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        # A few writers per day (a hash salt splits a hot day), instead of one
+        # file per state partition and day.
+        salt = F.pmod(F.xxhash64(*IDENTITY), F.lit(WRITERS_PER_DAY))
         (
-            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            out.repartition("read_date", salt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("read_date", BATCH).parquet(path)
         )
         touch(spark, f"{marks}/{batch_id}-{stamp}")
