@@ -1,10 +1,17 @@
-"""Corpus jobs over whole tables: each takes (spark, data_dir) and returns a DataFrame."""
+"""Corpus jobs over whole tables: each takes (spark, data_dir) and returns a DataFrame.
+
+`data_dir` holds the tables as Parquet: documents (doc_id, text, lang, source,
+n_chars), labels (doc_id, quality, toxic) and conversations (conv_id, turn, role, text).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadbid.llm import near_dedup
+from loadbid.llm import bpe, fingerprints, licences, mixing, near_dedup, quality, sharding
 from loadbid.plans.store import ensure_checkpoint_dir
 
 
@@ -14,6 +21,53 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def fold(ids: Column, folds: int) -> Column:
+    """Fold of a document by a checksum of its id, the same in every run."""
+    return F.crc32(ids.cast("string")) % folds
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: each document's group, and the one that stays."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the training mix takes each document, so that sources meet their weights."""
+    words = F.size(quality.words_of(F.col("text")))
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"), words)
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document declares, if any."""
+    return licences.find_licences(read_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of each document and whether it is good enough to train on."""
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    return quality.judge_documents(read_table(spark, data_dir, "documents"), good).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "likeness")
+
+
+def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of each document in a reproducible shuffle."""
+    return sharding.shard_documents(read_table(spark, data_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the text they decode to.
+
+    `tokenizer_dir` holds byte_bpe_50k.json; it defaults to the variable TOKENIZER_DIR.
+    """
+    definition = bpe.read_definition(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), definition)
+    digests = encoded.select(
+        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
+    return bpe.decode_ids(digests, definition).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how well they tell the copy from another text."""
+    return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
