@@ -17,7 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from loadbid.llm.words import slices_of
@@ -90,7 +90,8 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "token_ids"])
 
-    return docs.drop("token_ids").mapInArrow(run, docs.drop("token_ids").schema.add("token_ids", ArrayType(IntegerType())))
+    plain = docs.drop("token_ids")
+    return plain.mapInArrow(run, StructType([*plain.schema, StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
@@ -111,4 +112,5 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(texts, pa.string())], names=[*kept, "decoded"])
 
-    return encoded.select(*kept, F.col("token_ids")).mapInArrow(run, encoded.select(*kept).schema.add("decoded", "string"))
+    schema = StructType([*encoded.select(*kept).schema, StructField("decoded", StringType())])
+    return encoded.select(*kept, F.col("token_ids")).mapInArrow(run, schema)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbid.llm import bpe, fingerprints, licences, mixing, near_dedup, quality, sharding
+from loadbid.llm import bpe, fingerprints, licences, mixing, near_dedup, quality, sharding, toxicity
 from loadbid.plans.store import ensure_checkpoint_dir
 
 
@@ -71,3 +71,11 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of each document and of an edited copy, and how well they tell the copy from another text."""
     return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document. Fold 2 of 4 is held out: its labels are never learnt from."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity.fit(docs, labels.where(fold(F.col("doc_id"), 4) != 2))
+    return toxicity.score_documents(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False)).alias("held_out"), "score", "predicted")
