@@ -94,10 +94,10 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     return plain.mapInArrow(run, StructType([*plain.schema, StructField("token_ids", ArrayType(IntegerType()))]))
 
 
-def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
-    """`encoded` with its column token_ids replaced by decoded, the text that the ids stand for."""
+def decode_ids(encoded: DataFrame, definition: str, keep_ids: bool = False) -> DataFrame:
+    """`encoded` with decoded, the text that token_ids stand for, in place of the ids or beside them."""
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
-    kept = [c for c in encoded.columns if c not in ("token_ids", "decoded")]
+    kept = [c for c in encoded.columns if c != "decoded" and (keep_ids or c != "token_ids")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(byte_pieces(shared.value), pa.large_binary())
@@ -113,4 +113,4 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
                 [*(batch.column(c) for c in kept), pa.array(texts, pa.string())], names=[*kept, "decoded"])
 
     schema = StructType([*encoded.select(*kept).schema, StructField("decoded", StringType())])
-    return encoded.select(*kept, F.col("token_ids")).mapInArrow(run, schema)
+    return encoded.drop("decoded").mapInArrow(run, schema)

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbid.llm import bpe, fingerprints, licences, mixing, near_dedup, quality, sharding, toxicity
+from loadbid.llm import (
+    bpe, fingerprints, language_model, licences, mixing, near_dedup, quality, sharding, toxicity,
+)
 from loadbid.plans.store import ensure_checkpoint_dir
 
 
@@ -73,9 +75,20 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that toxicity may be learnt from: all but fold 2 of 4, which is held out."""
+    return read_table(spark, data_dir, "labels").where(fold(F.col("doc_id"), 4) != 2)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document. Fold 2 of 4 is held out: its labels are never learnt from."""
-    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    model = toxicity.fit(docs, labels.where(fold(F.col("doc_id"), 4) != 2))
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit(docs, training_labels(spark, data_dir))
     return toxicity.score_documents(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document under a language model. Fold 0 of 10 is held out from its training."""
+    docs = read_table(spark, data_dir, "documents")
+    return language_model.score_texts(docs, fold(F.col("doc_id"), 10) == 0)

@@ -265,13 +265,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6000) -> bytes:
     return empty.getvalue()
 
 
-def score_documents(docs: DataFrame, model: bytes, threshold: float = 0.3) -> DataFrame:
-    """`docs` with score (0 to 1) and predicted (1 from `threshold` on) for each whole text.
+def score_documents(
+    docs: DataFrame, model: bytes, threshold: float = 0.3, score: str = "score", predicted: str = "predicted",
+) -> DataFrame:
+    """`docs` with `score` (0 to 1) and `predicted` (1 from `threshold` on) for each whole text.
 
     Null and empty texts score as texts without suspicious words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    columns = [c for c in docs.columns if c not in ("score", "predicted")]
+    columns = [c for c in docs.columns if c not in (score, predicted)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = np.load(io.BytesIO(shared.value))
@@ -280,8 +282,8 @@ def score_documents(docs: DataFrame, model: bytes, threshold: float = 0.3) -> Da
             for batch in slices_of(whole, "text", 2 << 20):
                 value = worst_scores(batch.column("text"), table) @ weights[:-1] + weights[-1]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(value, -30, 30))))], names=[*columns, "score"])
+                    [*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(value, -30, 30))))], names=[*columns, score])
 
     kept = docs.select(*columns)
-    return kept.mapInArrow(run, StructType([*kept.schema, StructField("score", DoubleType())])).withColumn(
-        "predicted", (F.col("score") >= threshold).cast("int"))
+    return kept.mapInArrow(run, StructType([*kept.schema, StructField(score, DoubleType())])).withColumn(
+        predicted, (F.col(score) >= threshold).cast("int"))
