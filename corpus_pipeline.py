@@ -49,8 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
     definition = bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, definition), definition, keep_ids=True)
-    return decoded.withColumns({
+    return bpe.encode_texts(docs, definition, decoded=True).withColumns({
         "n_tokens": F.size("token_ids").cast("long"),
         "round_trip": F.col("decoded") == F.coalesce("text", F.lit("")),
     }).drop("text", "decoded")

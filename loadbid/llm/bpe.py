@@ -24,7 +24,7 @@ from loadbid.llm.words import slices_of
 
 # How byte-level BPE vocabularies of this kind cut text into words.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MAX_TABLE = 500_000
+MAX_TABLE = 200_000
 
 
 class WordTable:
@@ -39,7 +39,7 @@ class WordTable:
         # Marks such as the end of a text are tokens of their own, wherever they stand.
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
         self.word = regex.compile(WORD)
-        self.ids: dict[str, np.ndarray] = {}
+        self.ids: dict[str, bytes] = {}  # of 32-bit ids
 
     def split(self, text: str) -> list[str]:
         if self.marks is None or not self.marks.search(text):
@@ -55,9 +55,9 @@ class WordTable:
         table = self.ids
         new = [w for w in dict.fromkeys(w for part in words for w in part) if w not in table]
         for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            table[word] = np.array(found.ids, dtype=np.int32)
-        out = [np.concatenate([table[w] for w in part]) if part else np.zeros(0, np.int32) for part in words]
-        return np.concatenate(out) if out else np.zeros(0, np.int32), np.cumsum([0, *map(len, out)])
+            table[word] = np.array(found.ids, dtype=np.int32).tobytes()
+        out = [b"".join([table[w] for w in part]) for part in words]
+        return np.frombuffer(b"".join(out), dtype=np.int32), np.cumsum([0, *(len(x) // 4 for x in out)])
 
 
 def byte_pieces(definition: str) -> list[bytes]:
@@ -78,39 +78,50 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
-    """`docs` with token_ids, the ids of the whole text; null texts count as empty."""
+def decoded_texts(ids: np.ndarray, starts: np.ndarray, pieces: pa.Array) -> pa.Array:
+    """The text that each run of ids stands for; bytes that are no UTF-8 become the replacement character."""
+    joined = pieces.take(pa.array(ids))
+    offsets = np.frombuffer(joined.buffers()[1], dtype=np.int64)[: len(joined) + 1]
+    data, cuts = memoryview(joined.buffers()[2] or b""), offsets[starts]
+    return pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.string())
+
+
+def encode_texts(docs: DataFrame, definition: str, decoded: bool = False) -> DataFrame:
+    """`docs` with token_ids, the ids of the whole text, and on request decoded, the text they stand for.
+
+    Null texts count as empty.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
+    new = [StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", StringType())][: 1 + decoded]
+    plain = docs.drop(*[field.name for field in new])
+    schema = StructType([*plain.schema, *new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(shared.value)
+        pieces = pa.array(byte_pieces(shared.value), pa.large_binary())
         for whole in batches:
-            for batch in slices_of(whole, "text"):
+            for batch in slices_of(whole, "text", 1 << 20):
                 ids, starts = table.encode([t or "" for t in batch.column("text").to_pylist()])
-                lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "token_ids"])
+                columns = [*batch.columns, pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))]
+                if decoded:
+                    columns.append(decoded_texts(ids, starts, pieces))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    plain = docs.drop("token_ids")
-    return plain.mapInArrow(run, StructType([*plain.schema, StructField("token_ids", ArrayType(IntegerType()))]))
+    return plain.mapInArrow(run, schema)
 
 
-def decode_ids(encoded: DataFrame, definition: str, keep_ids: bool = False) -> DataFrame:
-    """`encoded` with decoded, the text that token_ids stand for, in place of the ids or beside them."""
+def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
+    """`encoded` with its column token_ids replaced by decoded, the text that the ids stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
-    kept = [c for c in encoded.columns if c != "decoded" and (keep_ids or c != "token_ids")]
+    kept = encoded.drop("token_ids", "decoded")
+    schema = StructType([*kept.schema, StructField("decoded", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(byte_pieces(shared.value), pa.large_binary())
         for batch in batches:
             lists = batch.column("token_ids")
             ends = lists.offsets.to_numpy()
-            joined = pieces.take(lists.values[ends[0]: ends[-1]])
-            offsets = np.frombuffer(joined.buffers()[1], dtype=np.int64)[: len(joined) + 1]
-            data = memoryview(joined.buffers()[2] or b"")
-            cuts = offsets[ends - ends[0]]
-            texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(texts, pa.string())], names=[*kept, "decoded"])
-
-    schema = StructType([*encoded.select(*kept).schema, StructField("decoded", StringType())])
+            texts = decoded_texts(lists.values[ends[0]: ends[-1]].to_numpy(), ends - ends[0], pieces)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in schema.names[:-1]), texts], names=schema.names)
+
     return encoded.drop("decoded").mapInArrow(run, schema)

@@ -62,17 +62,11 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     `tokenizer_dir` holds byte_bpe_50k.json; it defaults to the variable TOKENIZER_DIR.
     """
     definition = bpe.read_definition(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), definition)
-    digests = encoded.select(
-        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
-    return bpe.decode_ids(digests, definition).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
-
-
-def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of each document and of an edited copy, and how well they tell the copy from another text."""
-    return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode_texts(docs, definition, decoded=True).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def test_source_targets_and_copies(docs, empty):
         # A source that is mostly one text can only miss by a part of it.
         assert abs(sum(r["taken"] for r in group) - target) <= max(60, max(r["size"] for r in group) / 2)
     assert sum({r["source_size"]: r["target"] for r in found}.values()) == pytest.approx(1.5 * sum(r["size"] for r in found))
-    assert sorted(found) == sorted(mixing.mix_sources(docs, size).collect())
+    assert sorted(found, key=str) == sorted(mixing.mix_sources(docs, size).collect(), key=str)
     assert mixing.mix_sources(empty, size).count() == 0
 
 
@@ -240,11 +240,13 @@ def test_permutation_and_its_inverse(total):
 
 def test_bpe_equals_the_tokenizer(docs, empty):
     definition, tokenizer = bpe.read_definition(TOKENIZER), Tokenizer.from_file(TOKENIZER)
-    found = rows_by_id(bpe.decode_ids(bpe.encode_texts(docs, definition), definition, keep_ids=True))
+    encoded = bpe.encode_texts(docs, definition, decoded=True)
+    found = rows_by_id(encoded)
+    again = rows_by_id(bpe.decode_ids(encoded.drop("decoded"), definition))
     for k, text in enumerate(made_up_texts()):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert found[k]["token_ids"] == ids
-        assert found[k]["decoded"] == tokenizer.decode(ids, skip_special_tokens=False) == (text or "")
+        assert found[k]["decoded"] == tokenizer.decode(ids, skip_special_tokens=False) == (text or "") == again[k]["decoded"]
     assert bpe.decode_ids(bpe.encode_texts(empty, definition), definition).count() == 0
 
 
