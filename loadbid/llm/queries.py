@@ -17,9 +17,15 @@ from loadbid.llm import (
 from loadbid.plans.store import ensure_checkpoint_dir
 
 
+# Rows that Spark hands to Python at once. Documents are long: the default of 10,000 would take much memory.
+ROWS_PER_BATCH = 500
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of `data_dir`, with the session set up for jobs over texts."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     ensure_checkpoint_dir(spark, f"{warehouse}/_checkpoints")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

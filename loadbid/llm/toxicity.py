@@ -115,10 +115,30 @@ def triples(units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return unit, key, (weight / norm[unit]).astype(np.float32)
 
 
-def word_scores(units: Units, table: np.ndarray) -> np.ndarray:
+def word_scores(units: Units, table: np.ndarray, step: int = 20_000) -> np.ndarray:
     """Margin of each word under the folded machine; the table's last entry is the offset."""
-    unit, key, weight = triples(units)
-    return np.bincount(unit, weight * table[key], minlength=len(units)) + table[-1]
+    out = np.empty(len(units))
+    for low in range(0, len(units), step):
+        part = units.take(np.arange(low, min(low + step, len(units))))
+        unit, key, weight = triples(part)
+        out[low: low + step] = np.bincount(unit, weight * table[key], minlength=len(part)) + table[-1]
+    return out
+
+
+def distinct_units(texts: pa.Array, step: int = 100) -> Units:
+    """The words of each text, each spelling once a text; texts are read a few at a time."""
+    parts, begins = [], 0
+    for low in range(0, len(texts), step):
+        units = units_of(texts.slice(low, step))
+        if len(units):
+            first, which = distinct(units)
+            once = np.unique(units.owner * len(first) + which, return_index=True)[1]
+            part = units.take(once)
+            parts.append(Units(part.codes, part.begins + begins, part.owner + low))
+            begins += len(part.codes)
+    if not parts:
+        return units_of(texts.slice(0, 0))
+    return Units(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("codes", "begins", "owner")))
 
 
 def worst_scores(texts: pa.Array, table: np.ndarray) -> np.ndarray:
@@ -155,11 +175,11 @@ def _machine(units: Units, labels: np.ndarray, landmarks: Units, penalty: float
     unit, place, weight = unit[known], place[known], weight[known]
     features = np.ones((len(units), int(strong.sum()) + 1))
     projection = (explicit.T @ root).astype(np.float32)
-    for low in range(0, len(units), 2000):
-        part = (unit >= low) & (unit < low + 2000)
-        block = np.zeros((min(2000, len(units) - low), len(used)), dtype=np.float32)
+    for low in range(0, len(units), 500):
+        part = (unit >= low) & (unit < low + 500)
+        block = np.zeros((min(500, len(units) - low), len(used)), dtype=np.float32)
         np.add.at(block, (unit[part] - low, place[part]), weight[part])
-        features[low: low + 2000, :-1] = block @ projection
+        features[low: low + 500, :-1] = block @ projection
     share = np.where(labels > 0, 0.5 / max(1, (labels > 0).sum()), 0.5 / max(1, (labels < 0).sum()))
     solution = np.zeros(features.shape[1])
     ridge = np.full(len(solution), penalty)
@@ -195,7 +215,7 @@ def _first_suspects(units: Units, which: np.ndarray, first: np.ndarray, toxic: n
 
 def train(texts: pa.Array, toxic: np.ndarray, turns: int = 3, landmarks: int = 320) -> tuple[np.ndarray, np.ndarray]:
     """The folded machine, and the weights of a document's worst words with an offset at the end."""
-    units = units_of(texts)
+    units = distinct_units(texts)
     if not toxic.any() or toxic.all() or not len(units):
         share = np.clip(toxic.mean() if len(toxic) else 0.0, 0.01, 0.99)
         return np.zeros(LETTERS ** 3 + 1, np.float32), np.append(np.zeros(WORST), np.log(share / (1 - share)))
@@ -223,7 +243,8 @@ def train(texts: pa.Array, toxic: np.ndarray, turns: int = 3, landmarks: int = 3
         table = _machine(spelled.take(chosen), labels, spelled.take(np.unique(marks)))
         margin = word_scores(spelled, table)
     else:
-        return table, _logistic(worst_scores(texts, table), toxic)
+        worst = [worst_scores(texts.slice(low, 100), table) for low in range(0, len(texts), 100)]
+        return table, _logistic(np.concatenate(worst), toxic)
     return np.zeros(LETTERS ** 3 + 1, np.float32), np.append(np.zeros(WORST), np.log(toxic.mean() / (1 - toxic.mean())))
 
 
@@ -241,7 +262,7 @@ def _logistic(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6000) -> bytes:
+def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> bytes:
     """Train on `docs` (doc_id, text) by `labels` (doc_id, toxic) and return the model.
 
     At most `max_documents` labelled documents, chosen by hash, are used; one task trains on them.
@@ -279,7 +300,7 @@ def score_documents(
         loaded = np.load(io.BytesIO(shared.value))
         table, weights = loaded["table"], loaded["weights"]
         for whole in batches:
-            for batch in slices_of(whole, "text", 2 << 20):
+            for batch in slices_of(whole, "text", 1 << 20):
                 value = worst_scores(batch.column("text"), table) @ weights[:-1] + weights[-1]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(value, -30, 30))))], names=[*columns, score])
