@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbid.functions.text import normalize_name
+from loadbid.operators.components import connected_components
 
 REGISTRY_COLUMNS = ["client_id", "zone", "element", "client", "meter"]
 ATTRIBUTES = ["zone", "element", "client", "meter"]
@@ -67,36 +68,18 @@ def element_zone_conflicts(registry: DataFrame) -> DataFrame:
     return per_element.join(points, "element").select("element", "zones", "n_zones", "n_points", "main_zone")
 
 
-def element_link_groups(registry: DataFrame, max_iterations: int = 100, checkpoint_every: int = 5) -> DataFrame:
+def element_link_groups(registry: DataFrame) -> DataFrame:
     """Connected groups of elements linked through shared service points.
 
-    The element/service-point graph is bipartite; group labels are found by
-    min-label propagation: each point takes the smallest label of its
-    elements, each element the smallest label of its points, until no label
-    changes. No pairs of elements are ever enumerated. Lineage is cut with a
-    reliable checkpoint every few rounds.
+    Each service point links its elements to the smallest of them, so no pairs
+    of elements are enumerated, and the links are closed transitively however
+    long the chains are. Needs a checkpoint directory.
     """
-    edges = registry.where(F.col("element").isNotNull()).select("client_id", "element").distinct().cache()
-    labels = edges.select("element").distinct().withColumn("label", F.col("element"))
-    previous = None
-    for i in range(max_iterations):
-        point_label = edges.join(labels, "element").groupBy("client_id").agg(F.min("label").alias("plabel"))
-        proposed = edges.join(point_label, "client_id").groupBy("element").agg(F.min("plabel").alias("new_label"))
-        updated = labels.join(proposed, "element", "left").select(
-            "element", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-            (F.col("new_label") < F.col("label")).alias("changed"),
-        )
-        if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
-        changed = updated.where(F.col("changed")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("element", "label")
-        if changed == 0:
-            break
+    edges = registry.where(F.col("element").isNotNull()).select("client_id", "element").distinct()
+    least = edges.groupBy("client_id").agg(F.min("element").alias("least"))
+    groups = connected_components(edges.join(least, "client_id"), "element", "least").withColumnRenamed("node", "element")
+    labels = edges.select("element").distinct().join(groups, "element", "left").select(
+        "element", F.coalesce("component", "element").alias("label"))
     shared = (
         edges.groupBy("client_id").agg(F.count(F.lit(1)).alias("n_el"))
         .where(F.col("n_el") >= 2)
