@@ -47,13 +47,14 @@ def archive_day(spark: SparkSession, store: BidStore, bid_date: dt.date, run_id:
 
 def daily_bid_run(
     spark: SparkSession, store: BidStore, readings: DataFrame, registry: DataFrame, prices: DataFrame,
-    run_date: dt.date, settings: BidSettings, run_id: str | None = None,
+    run_date: dt.date, settings: BidSettings, run_id: str | None = None, recompute: bool = False,
 ) -> DataFrame:
     """Bid for D = run date + lead days and deliver snapshot, outbox, report and history.
 
     Each step replaces only its own output (D's partition, or this run's
     history folder), so it is safe to repeat; the ledger records finished
-    steps so a restart skips them. Returns D's bids.
+    steps so a restart skips them. `recompute` repeats finished steps too, for
+    example after late readings. Returns D's bids.
     """
     bid_date = settings.delivery_day(run_date)
     run = run_id or f"daily-{run_date.isoformat()}"
@@ -66,23 +67,36 @@ def daily_bid_run(
         ("history", lambda: archive_day(spark, store, bid_date, run)),
     ]
     for name, action in steps:
-        if not ledger.done(run, name):
+        if recompute or not ledger.done(run, name):
             action()
             ledger.mark(run, name)
     return read_bid_snapshot(spark, store, bid_date)
 
 
+def _write_snapshots(bids: DataFrame, store: BidStore, days: list[dt.date]) -> None:
+    """Replace the snapshots of `days`, also of those that have no bids."""
+    bids = bids.where(F.col("bid_date").isin(days)).select(*schemas.BID_COLUMNS).persist()
+    try:
+        # Dynamic overwrite replaces only days with rows; an old snapshot of another day would stay.
+        filled = {r[0] for r in bids.select("bid_date").distinct().collect()}
+        bids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bid_date").parquet(store.snapshot)
+        for day in days:
+            if day not in filled:
+                write_day(bids.limit(0), store.snapshot, day)
+    finally:
+        bids.unpersist()
+
+
 def backfill_bid_snapshots(
     spark: SparkSession, store: BidStore, readings: DataFrame, registry: DataFrame, prices: DataFrame,
-    first_day: dt.date, last_day: dt.date, settings: BidSettings,
+    first_day: dt.date, last_day: dt.date, settings: BidSettings, group_days: int = 31,
 ) -> DataFrame:
     """Bids for every delivery day in a range, one snapshot partition per day.
 
-    Days already recorded as finished are skipped; the others are computed in
-    one plan (each load row is sent to the days it forecasts) and written with
-    dynamic partition overwrite, which replaces exactly the days produced.
-    Finished days are then recorded, so a restart neither recomputes nor
-    duplicates a day.
+    Days already recorded as finished are skipped. The others are computed
+    `group_days` at a time, each group in one plan (each load row is sent to the
+    days it forecasts); a day without bids is emptied. A group's days are
+    recorded once written, so a restart repeats at most one group.
     """
     done_table = f"{store.ledger}/backfill_days"
     days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
@@ -90,16 +104,10 @@ def backfill_bid_snapshots(
     if path_exists(spark, done_table):
         finished = {r[0] for r in spark.read.schema("bid_date date").parquet(done_table).distinct().collect()}
     todo = [d for d in days if d not in finished]
-    if todo:
-        bids = bids_for_days(readings, registry, prices, min(todo), max(todo), settings).where(
-            F.col("bid_date").isin(todo)
-        )
-        (
-            bids.select(*schemas.BID_COLUMNS).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bid_date").parquet(store.snapshot)
-        )
-        marks = spark.createDataFrame([(d, True) for d in todo], "bid_date date, finished boolean")
+    for start in range(0, len(todo), group_days):
+        group = todo[start: start + group_days]
+        _write_snapshots(bids_for_days(readings, registry, prices, group[0], group[-1], settings), store, group)
+        marks = spark.createDataFrame([(d, True) for d in group], "bid_date date, finished boolean")
         marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bid_date").parquet(done_table)
     if not path_exists(spark, store.snapshot):
         return spark.createDataFrame([], schemas.BIDS)

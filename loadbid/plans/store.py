@@ -5,13 +5,16 @@ All tables live under one root on shared storage:
     bid_snapshot/bid_date=D/                 bids of delivery day D
     submission_outbox/bid_date=D/            one request per element
     zone_report/bid_date=D/                  zone totals
-    bid_history/bid_date=D/archive_run=R/    archived bids, one folder per run
+    bid_history/bid_date=D/version=V/archive_run=R/   archived bids, one folder per run
+    bid_history_versions/                    days whose history was merged, with the version to read
     run_ledger/...                           finished steps, for restarts
 
 A day's partition is replaced by writing its folder in overwrite mode, so a
 rerun replaces it and an empty result empties it. History rows are appended
 by writing a folder of their own per archive run: rerunning the same run
-replaces its folder, a new run adds a copy.
+replaces its folder, a new run adds a copy. A merge writes the whole day as a
+new version and then names it in bid_history_versions, so a write that fails
+leaves the day as it was; older versions stay until someone clears them.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import types as T
 from loadbid import schemas
 
 RUN_COLUMN = "archive_run"
+VERSION = "version"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -78,6 +82,10 @@ class BidStore:
     def history(self) -> str:
         return f"{self.root}/bid_history"
 
+    @property
+    def history_versions(self) -> str:
+        return f"{self.root}/bid_history_versions"
+
     @property
     def ledger(self) -> str:
         return f"{self.root}/run_ledger"
@@ -107,46 +115,74 @@ def read_bid_snapshots(spark: SparkSession, store: BidStore) -> DataFrame:
     return spark.read.schema(schemas.BIDS).parquet(store.snapshot).select(*schemas.BID_COLUMNS)
 
 
-_HISTORY_STORED = T.StructType(schemas.HISTORY.fields + [T.StructField(RUN_COLUMN, T.StringType())])
+_HISTORY_STORED = T.StructType(
+    schemas.HISTORY.fields + [T.StructField(VERSION, T.IntegerType()), T.StructField(RUN_COLUMN, T.StringType())])
+
+
+def _merged_days(spark: SparkSession, store: BidStore) -> DataFrame:
+    """`(bid_date, current)`: the version to read of each merged day. Other days have version 0 only."""
+    if not path_exists(spark, store.history_versions):
+        return spark.createDataFrame([], "bid_date date, current int")
+    marks = spark.read.schema("bid_date date, version int").parquet(store.history_versions)
+    return marks.groupBy("bid_date").agg(F.max(VERSION).alias("current"))
+
+
+def _history_version(spark: SparkSession, store: BidStore, bid_date: dt.date) -> int:
+    row = _merged_days(spark, store).where(F.col("bid_date") == F.lit(bid_date)).first()
+    return row["current"] if row else 0
 
 
 def read_history_table(spark: SparkSession, store: BidStore, with_run: bool = False) -> DataFrame:
-    df = spark.read.schema(_HISTORY_STORED).parquet(store.history)
-    cols = schemas.HISTORY_COLUMNS + ([RUN_COLUMN] if with_run else [])
-    return df.select(*cols)
+    rows = spark.read.schema(_HISTORY_STORED).parquet(store.history)
+    # One small row for each merged day.
+    current = rows.join(F.broadcast(_merged_days(spark, store)), "bid_date", "left").where(
+        F.col(VERSION) == F.coalesce("current", F.lit(0)))
+    return current.select(*schemas.HISTORY_COLUMNS, *([RUN_COLUMN] if with_run else []))
+
+
+def history_seeded(spark: SparkSession, store: BidStore) -> bool:
+    """Whether seed_history has finished; a seed that failed half-way does not count."""
+    return path_exists(spark, f"{store.history}/_SUCCESS")
 
 
 def seed_history(history: DataFrame, store: BidStore, run: str = "initial") -> None:
-    """Create the history table from existing archived rows (replaces the table)."""
+    """Create the history table of a new store from existing archived rows."""
     (
         history.select(*schemas.HISTORY_COLUMNS)
-        .withColumn(RUN_COLUMN, F.lit(run))
+        .withColumns({VERSION: F.lit(0), RUN_COLUMN: F.lit(run)})
         .write.mode("overwrite")
-        .partitionBy("bid_date", RUN_COLUMN)
+        .partitionBy("bid_date", VERSION, RUN_COLUMN)
         .parquet(store.history)
     )
 
 
+def _version_folder(store: BidStore, bid_date: dt.date, version: int) -> str:
+    return f"{day_folder(store.history, bid_date)}/{VERSION}={version}"
+
+
 def append_bid_history(rows: DataFrame, store: BidStore, bid_date: dt.date, run_id: str) -> None:
     """Append a day's rows as archive run `run_id`; no duplicate check across runs."""
-    folder = f"{day_folder(store.history, bid_date)}/{RUN_COLUMN}={run_id}"
+    version = _history_version(rows.sparkSession, store, bid_date)
+    folder = f"{_version_folder(store, bid_date, version)}/{RUN_COLUMN}={run_id}"
     rows.select(*schemas.HISTORY_COLUMNS).drop("bid_date").write.mode("overwrite").parquet(folder)
 
 
 def upsert_bid_history(spark: SparkSession, rows: DataFrame, store: BidStore, bid_date: dt.date, run_id: str) -> None:
     """Merge a day's rows into the history by (bid_date, zone, element, hour).
 
-    Only the bid_date = D partition changes: its rows whose key matches a new
-    row are dropped (copies included), the new rows are added, and the result
-    replaces the partition. The merged rows are checkpointed first because the
-    partition being replaced is also being read.
+    Rows of the day whose key matches a new row are dropped (copies included)
+    and the new rows are added. The merged day becomes its next version, which
+    readers see only once it is complete.
     """
     key = ["bid_date", "zone", "element", "hour"]
     new = rows.select(*schemas.HISTORY_COLUMNS).withColumn(RUN_COLUMN, F.lit(run_id))
     existing = read_history_table(spark, store, with_run=True).where(F.col("bid_date") == F.lit(bid_date))
-    kept = existing.join(new.select(*key).distinct(), key, "left_anti")
-    merged = kept.unionByName(new).checkpoint(eager=True)
-    merged.drop("bid_date").write.mode("overwrite").partitionBy(RUN_COLUMN).parquet(day_folder(store.history, bid_date))
+    merged = existing.join(new.select(*key).distinct(), key, "left_anti").unionByName(new)
+    version = _history_version(spark, store, bid_date) + 1
+    merged.drop("bid_date").write.mode("overwrite").partitionBy(RUN_COLUMN).parquet(
+        _version_folder(store, bid_date, version))
+    spark.createDataFrame([(bid_date, version)], "bid_date date, version int").coalesce(1).write.mode("append").parquet(
+        store.history_versions)
 
 
 class RunLedger:

@@ -23,3 +23,15 @@ def test_daily_run_twice_and_backfill(spark, scratch_dir):
     days = read_bid_snapshots(spark, BidStore(store))
     assert days.groupBy("bid_date", "zone", "element", "hour").count().where("count > 1").count() == 0
     assert days.where("bid_date = DATE'2026-11-30'").count() == n_bids
+
+
+def test_bid_rules_and_recomputing_from_the_command_line(spark, scratch_dir):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    store = f"{scratch_dir}/cli-{uuid.uuid4().hex[:8]}"
+    common = ["daily-run", "--data-dir", data_dir, "--store", store, "--run-date", "2026-11-27"]
+    main(common)
+    rows = read_history_table(spark, BidStore(store)).count()
+    main([*common, "--participant", "P0042", "--recompute"])
+    requests = [r.request_xml for r in spark.read.parquet(BidStore(store).outbox).collect()]
+    assert requests and all("P0042" in r for r in requests)
+    assert read_history_table(spark, BidStore(store)).count() == rows

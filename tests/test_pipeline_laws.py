@@ -14,7 +14,10 @@ from loadbid.operators import bids as B
 from loadbid.operators import forecast as FC
 from loadbid.operators import load as L
 from loadbid.plans import daily_run
-from loadbid.plans.store import BidStore, RunLedger, read_day, read_history_table, seed_history
+from loadbid.plans.store import (
+    BidStore, RunLedger, append_bid_history, read_bid_snapshots, read_day, read_history_table, seed_history,
+    upsert_bid_history, write_bid_snapshot,
+)
 from loadbid import schemas
 from tests.conftest import data_root
 
@@ -66,6 +69,58 @@ def test_backfill_resumes_and_equals_single_day_runs(spark, tables, scratch_dir)
         assert all(got[k] == pytest.approx(v) for k, v in want.items())
 
 
+def test_backfill_empties_days_without_bids_and_keeps_finished_groups(spark, tables, scratch_dir):
+    readings, registry, prices, _ = tables
+    store = _store(scratch_dir)
+    day = dt.date(2026, 11, 30)
+    far = dt.date(2031, 1, 1)
+    old = B.day_ahead_bids(readings, registry, prices, day, jobs.SITE)
+    write_bid_snapshot(old, store, far)
+    assert read_bid_snapshots(spark, store).where(F.col("bid_date") == far).count() > 0
+    daily_run.backfill_bid_snapshots(spark, store, readings, registry, prices, far, far, jobs.SITE)
+    assert read_bid_snapshots(spark, store).where(F.col("bid_date") == far).count() == 0
+
+    def stop_at_second_group(*args):
+        if args[3] == day:
+            raise RuntimeError("stopped")
+        return bids_for_days(*args)
+
+    bids_for_days = daily_run.bids_for_days
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(daily_run, "bids_for_days", stop_at_second_group)
+        with pytest.raises(RuntimeError):
+            daily_run.backfill_bid_snapshots(
+                spark, store, readings, registry, prices, day - dt.timedelta(days=1), day, jobs.SITE, group_days=1)
+    marks = spark.read.schema("bid_date date").parquet(f"{store.ledger}/backfill_days")
+    assert {r[0] for r in marks.collect()} == {far, day - dt.timedelta(days=1)}
+
+
+def test_a_merge_whose_write_fails_loses_no_history(spark, scratch_dir):
+    store = _store(scratch_dir)
+    day, other = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    # Made-up archived rows: a repeated key, a key that stays, another day.
+    old = [(day, "Z", "E", 4, 1, 1.0, 1.0)] * 2 + [(day, "Z", "E", 4, 2, 2.0, 2.0), (other, "Z", "E", 5, 1, 3.0, 3.0)]
+    seed_history(spark.createDataFrame(old, schemas.HISTORY), store)
+    new = spark.createDataFrame([(day, "Z", "E", 4, 1, 9.0, 9.0)], schemas.HISTORY)
+
+    def rows():
+        return sorted((r.bid_date, r.hour, r.bid_mwh) for r in read_history_table(spark, store).collect())
+
+    before = rows()
+    spark.conf.set("spark.sql.parquet.compression.codec", "lzo")  # not available, so every write fails
+    try:
+        with pytest.raises(Exception):
+            upsert_bid_history(spark, new, store, day, "r1")
+    finally:
+        spark.conf.unset("spark.sql.parquet.compression.codec")
+    assert rows() == before
+    for _ in range(2):
+        upsert_bid_history(spark, new, store, day, "r1")
+        assert rows() == [(day, 1, 9.0), (day, 2, 2.0), (other, 1, 3.0)]
+    append_bid_history(new, store, day, "r2")
+    assert rows() == [(day, 1, 9.0), (day, 1, 9.0), (day, 2, 2.0), (other, 1, 3.0)]
+
+
 def test_as_of_forecast_with_late_cutoff_equals_forecast(tables):
     readings, registry, _, _ = tables
     late = dt.datetime(2100, 1, 1)
