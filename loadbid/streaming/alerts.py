@@ -11,12 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadbid.operators.prices import DAY_AHEAD, REAL_TIME, valid_prices
 from loadbid.settings import BidSettings
-from loadbid.streaming.keyed_table import DELETE, merge_by_key
+from loadbid.streaming.keyed_table import DELETE, read_keyed_table, write_batch
 
 KEY = ["zone", "price_date", "hour_ending"]
+OUTPUT = T.StructType([
+    T.StructField("zone", T.StringType()), T.StructField("price_date", T.DateType()),
+    T.StructField("hour_ending", T.IntegerType()), T.StructField("da_price", T.DoubleType()),
+    T.StructField("rt_price", T.DoubleType()), T.StructField("spread", T.DoubleType()),
+    T.StructField("direction", T.StringType()),
+])
 
 
 def alert_rows(means: DataFrame, settings: BidSettings) -> DataFrame:
@@ -43,8 +50,12 @@ def start_spread_alerts(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, alert_rows(batch, settings), table_path, KEY, "price_date")
+        write_batch(alert_rows(batch, settings), table_path, batch_id, "price_date")
 
     writer = means.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_keyed_table(spark, table_path, OUTPUT, KEY)

@@ -1,118 +1,39 @@
 """Streaming removal of exact and re-sent reading copies.
 
 A reading's identity is (client_id, read_date, read_time, kwh, kvarh), nulls
-equal. A streaming aggregate keeps, per identity in the state store, the
-earliest loaded_at, the micro-batch time it was first seen, and the
-micro-batch time its earliest copy arrived. In update mode each micro-batch
-emits the identities it touched, and the sink writes only what changed:
-
-* identities first seen in this batch are written as this batch's folder of
-  the table (`read_date=D/batch=N/`), replaced whole if the batch is replayed;
-* identities whose earliest copy arrived only now (out-of-order arrival) have
-  their older row removed from the folder that holds it before the new row
-  is written;
-* identities merely seen again are not touched.
-
-So a batch writes about its own size, not the size of the dates it touches.
-Corrections (same key, other values) are other identities and stay.
-If two micro-batches ever share a timestamp, the batch falls back to
-replacing every identity it touched, which is exact in any case.
+equal. Each micro-batch keeps the earliest arrival of each of its identities and
+writes it to the batch's folder; readers take the earliest over all batches. A
+copy may therefore arrive after any delay and in any order, and the stream holds
+no state that grows with its age. Corrections (same key, other values) are other
+identities and stay.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loadbid import schemas
-from loadbid.plans.store import path_exists, touch
+from loadbid.streaming.keyed_table import read_batches, write_batch
 
 IDENTITY = ["client_id", "read_date", "read_time", "kwh", "kvarh"]
-COLUMNS = IDENTITY + ["loaded_at"]
-BATCH = "batch"
-WRITERS_PER_DAY = 8
-_STORED = T.StructType(schemas.READINGS.fields + [T.StructField(BATCH, T.LongType())])
-
 
-def _folder(path: str, read_date, batch: int) -> str:
-    day = "__HIVE_DEFAULT_PARTITION__" if read_date is None else read_date.isoformat()
-    return f"{path}/read_date={day}/{BATCH}={batch}"
 
-
-def _same_identity(left: DataFrame, right: DataFrame):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in IDENTITY])
+def first_arrivals(readings: DataFrame) -> DataFrame:
+    """One row for each identity, with its earliest loaded_at."""
+    return readings.groupBy(*IDENTITY).agg(F.min("loaded_at").alias("loaded_at"))
 
 
 def read_dedup_table(spark: SparkSession, path: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schemas.READINGS)
-    return spark.read.schema(_STORED).parquet(path).select(*COLUMNS)
-
-
-def _write_batch(spark: SparkSession, touched: DataFrame, path: str, batch_id: int) -> None:
-    touched = touched.persist()
-    try:
-        now = touched.agg(F.max("_last")).first()[0]
-        if now is None:
-            return
-        stamp = int(now.timestamp() * 1000)
-        marks = f"{path}/_batches"
-        collided = path_exists(spark, f"{marks}/{batch_id - 1}-{stamp}")
-        if collided:
-            changed = touched
-        else:
-            changed = touched.where((F.col("_first") < F.col("_last")) & (F.col("_min_at") == F.col("_last")))
-        moved = changed.select(*IDENTITY)
-        if path_exists(spark, path) and moved.limit(1).count() > 0:
-            days = [r[0] for r in moved.select("read_date").distinct().collect()]
-            present = [d for d in days if d is not None]
-            cond = F.col("read_date").isin(present) if present else F.lit(False)
-            if None in days:
-                cond = cond | F.col("read_date").isNull()
-            stored = spark.read.schema(_STORED).parquet(path).where(cond & (F.col(BATCH) != batch_id))
-            stale = stored.join(moved, _same_identity(stored, moved), "left_semi")
-            for day, old_batch in stale.select("read_date", BATCH).distinct().collect():
-                folder_rows = stored.where(
-                    (F.col(BATCH) == old_batch)
-                    & (F.col("read_date").isNull() if day is None else (F.col("read_date") == F.lit(day)))
-                )
-                kept = folder_rows.join(moved, _same_identity(folder_rows, moved), "left_anti")
-                kept = kept.select(*[c for c in COLUMNS if c != "read_date"]).checkpoint(eager=True)
-                kept.write.mode("overwrite").parquet(_folder(path, day, old_batch))
-        out = touched.where(
-            (F.col("_first") == F.col("_last")) | (F.col("_min_at") == F.col("_last")) | F.lit(collided)
-        ).select(*COLUMNS).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        # A few writers per day (a hash salt splits a hot day), instead of one
-        # file per state partition and day.
-        salt = F.pmod(F.xxhash64(*IDENTITY), F.lit(WRITERS_PER_DAY))
-        (
-            out.repartition("read_date", salt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("read_date", BATCH).parquet(path)
-        )
-        touch(spark, f"{marks}/{batch_id}-{stamp}")
-    finally:
-        touched.unpersist()
+    return first_arrivals(read_batches(spark, path, schemas.READINGS))
 
 
 def start_reading_dedup(
     spark: SparkSession, feed: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
 ):
-    # current_timestamp() is the micro-batch time, kept in the offset log and
-    # reused when a batch is replayed.
-    stamped = feed.withColumn("_seen", F.current_timestamp())
-    firsts = stamped.groupBy(*IDENTITY).agg(
-        F.min("loaded_at").alias("loaded_at"),
-        F.min("_seen").alias("_first"),
-        F.max("_seen").alias("_last"),
-        F.min_by("_seen", "loaded_at").alias("_min_at"),
-    )
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(spark, batch, table_path, batch_id)
+        write_batch(first_arrivals(batch), table_path, batch_id, "read_date")
 
-    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

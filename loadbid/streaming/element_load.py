@@ -3,22 +3,27 @@
 Readings are parsed, joined to the registry (a static table) under the bid
 rules, and summed per (zone, element, read_date, hour) by a streaming
 aggregate whose state holds the running sums. In update mode each
-micro-batch emits only the hours it changed, with their new totals; the
-foreachBatch sink replaces those hours in a table partitioned by read_date,
-so a late reading rewrites its hour in place and never duplicates it.
+micro-batch emits only the hours it changed, with their new totals, into a
+table read by key: a late reading replaces its hour and never duplicates it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadbid.operators.joins import fits_broadcast
 from loadbid.operators.load import bid_registry, valid_readings
 from loadbid.settings import BidSettings
-from loadbid.streaming.keyed_table import merge_by_key
+from loadbid.streaming.keyed_table import read_keyed_table, write_batch
 
 KEY = ["zone", "element", "read_date", "hour"]
+OUTPUT = T.StructType([
+    T.StructField("zone", T.StringType()), T.StructField("element", T.StringType()),
+    T.StructField("read_date", T.DateType()), T.StructField("hour", T.IntegerType()),
+    T.StructField("mwh", T.DoubleType()),
+])
 
 
 def bid_load_stream(feed: DataFrame, registry: DataFrame, settings: BidSettings) -> DataFrame:
@@ -40,8 +45,12 @@ def start_element_hourly_load(
     sums = bid_load_stream(feed, registry, settings).groupBy(*KEY).agg((F.sum("kwh") / 1000.0).alias("mwh"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, batch, table_path, KEY, "read_date")
+        write_batch(batch, table_path, batch_id, "read_date")
 
     writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_element_load(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_keyed_table(spark, table_path, OUTPUT, KEY)

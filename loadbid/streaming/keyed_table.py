@@ -1,80 +1,49 @@
-"""A Parquet table kept current by key, one partition column at a time.
+"""Parquet tables that a stream keeps current by key.
 
-merge_by_key replaces the rows of the given keys (and removes the keys
-flagged for deletion), touching only the partitions those keys fall in: the
-affected partitions are read, merged with the updates, checkpointed (they
-are about to be overwritten) and written back with dynamic partition
-overwrite. A partition left with no rows is emptied explicitly. Applying the
-same updates twice leaves the same table, which makes it a safe
-foreachBatch sink.
+Each micro-batch writes the keys it changed, with their new values, to a folder
+of its own (`batch=N/`), and readers take the newest row of each key. Nothing
+written earlier is touched, so a failed write loses no rows: the batch is
+replayed from the checkpoint and replaces its own folder. A table belongs to
+one checkpoint, because batches are numbered by it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadbid.plans.store import path_exists
 
+BATCH = "batch"
 DELETE = "_delete"
+ROWS_PER_FILE = 1_000_000
 
 
-def _partition_filter(column: str, values: list):
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return cond
-
-
-def merge_by_key(
-    spark: SparkSession, updates: DataFrame, path: str, key: list[str], partition_col: str,
-    null_safe: bool = False,
-) -> None:
-    # The micro-batch is used several times below; persisting it keeps it from
-    # being recomputed. The merged rows are checkpointed reliably further down,
-    # because the files they come from are about to be overwritten.
-    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+def write_batch(rows: DataFrame, path: str, batch_id: int, partition_col: str) -> None:
+    """Write a micro-batch's rows to its folder, in files of about ROWS_PER_FILE rows at most."""
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _merge(spark, updates, path, key, partition_col, null_safe)
+        writers = rows.count() // ROWS_PER_FILE + 1
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(writers))
+        rows.repartition(partition_col, salt).write.mode("overwrite").partitionBy(partition_col).parquet(
+            f"{path}/{BATCH}={batch_id}")
     finally:
-        updates.unpersist()
+        rows.unpersist()
 
 
-def _merge(spark: SparkSession, updates: DataFrame, path: str, key: list[str], partition_col: str, null_safe: bool) -> None:
-    has_delete = DELETE in updates.columns
-    values = [c for c in updates.columns if c != DELETE]
-    keep = updates.where(~F.col(DELETE)).select(*values) if has_delete else updates
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    # The tables kept this way hold aggregates (a few rows per key and day), so
-    # each day's rows are gathered into one writer instead of one file per task.
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every row written so far, with its batch; none when the table does not exist yet."""
+    stored = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
     if not path_exists(spark, path):
-        keep.repartition(partition_col).write.mode("overwrite").options(**writer_opts).partitionBy(
-            partition_col
-        ).parquet(path)
-        return
-    parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    existing = spark.read.schema(keep.schema).parquet(path).where(_partition_filter(partition_col, parts))
-    keys = updates.select(*key).distinct()
-    if null_safe:
-        cond = reduce(lambda a, b: a & b, [existing[c].eqNullSafe(keys[c]) for c in key])
-        kept = existing.join(keys, cond, "left_anti")
-    else:
-        kept = existing.join(keys, key, "left_anti")
-    merged = kept.select(*values).unionByName(keep).repartition(partition_col).checkpoint(eager=True)
-    filled = {r[0] for r in merged.select(partition_col).distinct().collect()}
-    merged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)
-    empty = [p for p in parts if p not in filled and p is not None]
-    if empty:
-        blank = spark.createDataFrame([], keep.drop(partition_col).schema)
-        for p in empty:
-            blank.write.mode("overwrite").parquet(f"{path}/{partition_col}={p.isoformat() if hasattr(p, 'isoformat') else p}")
+        return spark.createDataFrame([], stored)
+    return spark.read.schema(stored).parquet(path).select(*stored.names)
 
 
-def read_keyed_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+def read_keyed_table(spark: SparkSession, path: str, schema: T.StructType, key: list[str]) -> DataFrame:
+    """The newest row of each key, without the keys whose newest row is flagged for deletion."""
+    stored = T.StructType([*schema.fields, T.StructField(DELETE, T.BooleanType())])
+    values = [name for name in stored.names if name not in key]
+    newest = read_batches(spark, path, stored).groupBy(*key).agg(F.max_by(F.struct(*values), BATCH).alias("_row"))
+    return newest.select(*key, "_row.*").where(~F.coalesce(DELETE, F.lit(False))).select(*schema.names)

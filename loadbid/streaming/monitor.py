@@ -67,7 +67,7 @@ def arrival_windows(readings: DataFrame, late_after_days: int = 2) -> DataFrame:
 
 
 def start_arrival_monitor(
-    feed: DataFrame, out_path: str, checkpoint: str, watermark_delay: str = "0 seconds",
+    feed: DataFrame, out_path: str, checkpoint: str, watermark_delay: str = "1 day",
     late_after_days: int = 2, available_now: bool = True,
 ):
     per_client = (

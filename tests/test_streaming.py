@@ -11,7 +11,6 @@ from loadbid.operators import load as L
 from loadbid.settings import BidSettings
 from loadbid.streaming import alerts, dedup, element_load, ingest, monitor, settled
 from loadbid.streaming.feeds import price_stream, reading_stream, run
-from loadbid.streaming.keyed_table import read_keyed_table
 
 SETTINGS = BidSettings(excluded_clients=("GONE",), loss_factors=(("LOSSY", 0.5),))
 T0 = dt.datetime(2024, 3, 2, 1, 0, 0)
@@ -84,7 +83,7 @@ def test_element_load_updates_late_hours_in_place(spark, scratch_dir):
             spark, reading_stream(spark, landing, 1), registry, SETTINGS, f"{root}/out", f"{root}/chk"
         )],
     )
-    got = {(r.zone, r.element, r.read_date, r.hour): r.mwh for r in spark.read.parquet(f"{root}/out").collect()}
+    got = {(r.zone, r.element, r.read_date, r.hour): r.mwh for r in element_load.read_element_load(spark, f"{root}/out").collect()}
     batch = L.element_hourly_load(_all_readings(spark), registry, SETTINGS).collect()
     assert set(got) == {(r.zone, r.element, r.read_date, r.hour) for r in batch}
     for r in batch:
@@ -137,7 +136,7 @@ def test_alert_is_replaced_then_withdrawn(spark, scratch_dir):
     for rows in feeds:
         spark.createDataFrame(rows, schemas.PRICES).coalesce(1).write.mode("append").parquet(landing)
         run(alerts.start_spread_alerts(spark, price_stream(spark, landing, 1), BidSettings(), f"{root}/out", f"{root}/chk"))
-    got = {r.hour_ending: r for r in spark.read.parquet(f"{root}/out").collect()}
+    got = {r.hour_ending: r for r in alerts.read_alerts(spark, f"{root}/out").collect()}
     assert set(got) == {2, 3}
     assert got[2].direction == "rt_high" and got[2].spread == pytest.approx(-0.9)
     assert got[3].direction == "da_high" and got[3].spread == float("inf")
@@ -161,3 +160,35 @@ def test_dedup_moves_an_identity_when_an_earlier_copy_arrives_late(spark, scratc
         (2, "00:15:00"): T0 + dt.timedelta(hours=51),
         (3, "bad"): T0 + dt.timedelta(hours=61),
     }
+
+
+def test_a_failed_batch_write_loses_no_reading(spark, scratch_dir):
+    root = f"{scratch_dir}/dedup-fail-{uuid.uuid4().hex[:8]}"
+
+    def land_and_start(rows):
+        spark.createDataFrame(rows, schemas.READINGS).coalesce(1).write.option("compression", "snappy").mode(
+            "append").parquet(f"{root}/landing")
+        return dedup.start_reading_dedup(spark, reading_stream(spark, f"{root}/landing", 1), f"{root}/out", f"{root}/chk")
+
+    run(land_and_start(FILES[0]))
+    spark.conf.set("spark.sql.parquet.compression.codec", "lzo")  # not available, so every write fails
+    try:
+        with pytest.raises(Exception):
+            run(land_and_start(FILES[1]))
+    finally:
+        spark.conf.unset("spark.sql.parquet.compression.codec")
+    run(land_and_start(FILES[2]))
+    want = dedup.first_arrivals(_all_readings(spark))
+    got = dedup.read_dedup_table(spark, f"{root}/out")
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_monitor_counts_files_that_arrive_out_of_order(spark, scratch_dir):
+    root = f"{scratch_dir}/monitor-{uuid.uuid4().hex[:8]}"
+    # Made-up feed: the second file's reading was loaded hours before the first file's.
+    for hours in (10, 2, 30, 90, 91):
+        row = _reading(1, 1, "00:15:00", 1.0, None, hours)
+        spark.createDataFrame([row], schemas.READINGS).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        run(monitor.start_arrival_monitor(reading_stream(spark, f"{root}/landing", 1), f"{root}/out", f"{root}/chk"))
+    written = monitor.read_monitor(spark, f"{root}/out").collect()
+    assert {(r.window_start, r.n_rows) for r in written} == {(T0 + dt.timedelta(hours=h), 1) for h in (2, 10, 30)}
