@@ -46,7 +46,8 @@ def ingest_meter_readings(
     spark: SparkSession, readings_path: str, clean_path: str, quarantine_path: str
 ) -> tuple[DataFrame, DataFrame]:
     readings = spark.read.schema(schemas.READINGS).parquet(readings_path)
-    clean_readings(readings).write.mode("overwrite").partitionBy("read_date").parquet(clean_path)
+    # Each date is gathered into files of a useful size; a large date is split over several.
+    clean_readings(readings).hint("rebalance", "read_date").write.mode("overwrite").partitionBy("read_date").parquet(clean_path)
     quarantined_readings(readings).write.mode("overwrite").parquet(quarantine_path)
     clean = spark.read.schema(schemas.CLEAN_READINGS).parquet(clean_path).select(*schemas.CLEAN_READING_COLUMNS)
     return clean, spark.read.parquet(quarantine_path)
@@ -64,7 +65,7 @@ def ingest_zonal_prices(
 ) -> tuple[DataFrame, DataFrame]:
     prices = spark.read.schema(schemas.PRICES).parquet(prices_path)
     clean = valid_prices(prices).select("zone", "price_date", "hour_ending", "hour", "market", "price")
-    clean.write.mode("overwrite").partitionBy("price_date").parquet(clean_path)
+    clean.hint("rebalance", "price_date").write.mode("overwrite").partitionBy("price_date").parquet(clean_path)
     (
         prices.withColumn("reason", price_rejection(F.col("market"), F.col("hour_ending")))
         .where(F.col("reason").isNotNull())
