@@ -107,7 +107,7 @@ def backfill_bid_snapshots(
     for start in range(0, len(todo), group_days):
         group = todo[start: start + group_days]
         _write_snapshots(bids_for_days(readings, registry, prices, group[0], group[-1], settings), store, group)
-        marks = spark.createDataFrame([(d, True) for d in group], "bid_date date, finished boolean")
+        marks = spark.range(1).select(F.explode(F.array(*map(F.lit, group))).alias("bid_date"), F.lit(True).alias("finished"))
         marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bid_date").parquet(done_table)
     if not path_exists(spark, store.snapshot):
         return spark.createDataFrame([], schemas.BIDS)

@@ -122,12 +122,14 @@ _HISTORY_STORED = T.StructType(
 def _merged_days(spark: SparkSession, store: BidStore) -> DataFrame:
     """`(bid_date, current)`: the version to read of each merged day. Other days have version 0 only."""
     if not path_exists(spark, store.history_versions):
-        return spark.createDataFrame([], "bid_date date, current int")
+        return spark.range(0).select(F.lit(None).cast("date").alias("bid_date"), F.lit(None).cast("int").alias("current"))
     marks = spark.read.schema("bid_date date, version int").parquet(store.history_versions)
     return marks.groupBy("bid_date").agg(F.max(VERSION).alias("current"))
 
 
 def _history_version(spark: SparkSession, store: BidStore, bid_date: dt.date) -> int:
+    if not path_exists(spark, store.history_versions):
+        return 0
     row = _merged_days(spark, store).where(F.col("bid_date") == F.lit(bid_date)).first()
     return row["current"] if row else 0
 
@@ -181,8 +183,8 @@ def upsert_bid_history(spark: SparkSession, rows: DataFrame, store: BidStore, bi
     version = _history_version(spark, store, bid_date) + 1
     merged.drop("bid_date").write.mode("overwrite").partitionBy(RUN_COLUMN).parquet(
         _version_folder(store, bid_date, version))
-    spark.createDataFrame([(bid_date, version)], "bid_date date, version int").coalesce(1).write.mode("append").parquet(
-        store.history_versions)
+    mark = spark.range(1).coalesce(1).select(F.lit(bid_date).alias("bid_date"), F.lit(version).alias(VERSION))
+    mark.write.mode("append").parquet(store.history_versions)
 
 
 class RunLedger:
