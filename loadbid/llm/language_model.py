@@ -109,10 +109,35 @@ def features_of(tokens: Tokens) -> np.ndarray:
     return np.stack([(mix(key + np.uint64(k * 7919)) % np.uint64(ROWS)).astype(np.int32) for k, key in enumerate(keys)])
 
 
-def log_softmax(rows: np.ndarray, weights: np.ndarray, offset: np.ndarray) -> np.ndarray:
-    logits = offset + sum(weights[r] for r in rows)
+def exponentials(rows: np.ndarray, weights: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logits of each token's classes, shifted so that the largest is 0, and their exponentials."""
+    logits = weights.take(rows[0], axis=0)
+    logits += offset
+    for row in rows[1:]:
+        logits += weights.take(row, axis=0)
     logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return logits, np.exp(logits)
+
+
+def log_chances(rows: np.ndarray, target: np.ndarray, weights: np.ndarray, offset: np.ndarray) -> np.ndarray:
+    """Natural log of the softmax chance of each token's own class."""
+    logits, powers = exponentials(rows, weights, offset)
+    return logits[np.arange(len(target)), target] - np.log(powers.sum(axis=1))
+
+
+def sum_runs(values: np.ndarray, at: np.ndarray, first: np.ndarray, short: int = 10) -> np.ndarray:
+    """Sums of `values[at]` over the runs of `at` that begin at `first`.
+
+    Most runs are short: their members are added one place at a time, for all runs at once.
+    """
+    lengths = np.diff(np.append(first, len(at)))
+    out = values.take(at[first], axis=0)
+    for k in range(1, short):
+        more = np.flatnonzero((lengths > k) & (lengths <= short))
+        out[more] += values.take(at[first[more] + k], axis=0)
+    for run in np.flatnonzero(lengths > short):
+        out[run] = values.take(at[first[run]: first[run] + lengths[run]], axis=0).sum(axis=0)
+    return out
 
 
 def descend(tokens: Tokens, classes: np.ndarray, weights: np.ndarray, squares: np.ndarray, offset: np.ndarray) -> None:
@@ -120,14 +145,21 @@ def descend(tokens: Tokens, classes: np.ndarray, weights: np.ndarray, squares: n
     target, rows = classes[tokens.endings], features_of(tokens)
     for low in range(0, len(target), BATCH):
         part, y = rows[:, low: low + BATCH], target[low: low + BATCH]
-        error = np.exp(log_softmax(part, weights, offset))
+        _, error = exponentials(part, weights, offset)
+        error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(y)), y] -= 1
-        flat = part.reshape(-1)
+        flat = part.reshape(-1).astype(np.uint16)  # ROWS fits; short integers sort fastest
         order = np.argsort(flat, kind="stable")
-        used, first = np.unique(flat[order], return_index=True)
-        gradient = np.add.reduceat(error[order % len(y)], first, axis=0)
-        squares[used] += gradient ** 2
-        weights[used] -= 0.15 * gradient / np.sqrt(squares[used])
+        ordered = flat[order]
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        used = ordered[first].astype(np.int64)
+        gradient = sum_runs(error, order % len(y), first)
+        seen = squares.take(used, axis=0)
+        seen += gradient ** 2
+        squares[used] = seen
+        gradient *= 0.15
+        gradient /= np.sqrt(seen, out=seen)
+        weights[used] -= gradient
 
 
 def train(docs: DataFrame, classes: np.ndarray, offset: np.ndarray, turns: int = 2) -> np.ndarray:
@@ -193,8 +225,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 chance = np.empty(len(keys))
                 for low in range(0, len(keys), BATCH):
                     y = target[low: low + BATCH]
-                    chance[low: low + BATCH] = log_softmax(
-                        features[:, low: low + BATCH], weights.value, offset)[np.arange(len(y)), y]
+                    chance[low: low + BATCH] = log_chances(features[:, low: low + BATCH], y, weights.value, offset)
                 at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
                 found = known[at] == keys if len(known) else np.zeros(len(keys), bool)
                 count_part = np.where(found, logs[at], 0.0) if len(known) else np.zeros(len(keys))
