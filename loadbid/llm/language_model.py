@@ -62,19 +62,23 @@ def tokens_of(texts: pa.Array) -> Tokens:
 def count_tokens(docs: DataFrame) -> DataFrame:
     """`(kind, key, ending, n)`: how often each token occurs (kind 0), and each ending beside each group of words (kind 1)."""
 
+    def rows(kind: int, keys: np.ndarray, endings: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(endings.astype(np.int32)),
+            pa.array(n.astype(np.int64))], names=["kind", "key", "ending", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        beside = np.zeros(ENDINGS * COMPANY, dtype=np.int64)
         for whole in batches:
             for batch in slices_of(whole, "text", 8 << 20):
                 tokens = tokens_of(batch.column("text"))
                 company = (mix(tokens.hashes) % np.uint64(COMPANY)).astype(np.int64)
-                before = tokens.endings[1:] * COMPANY + company[:-1]
-                after = tokens.endings[:-1] * COMPANY + company[1:]
-                for kind, keys in ((0, tokens.hashes.view(np.int64)), (1, np.concatenate((before, after)))):
-                    found, first, n = np.unique(keys, return_index=True, return_counts=True)
-                    ending = tokens.endings[first] if kind == 0 else np.zeros(len(found), np.int64)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(found), kind, np.int32)), pa.array(found), pa.array(ending.astype(np.int32)),
-                        pa.array(n.astype(np.int64))], names=["kind", "key", "ending", "n"])
+                beside += np.bincount(tokens.endings[1:] * COMPANY + company[:-1], minlength=len(beside))
+                beside += np.bincount(tokens.endings[:-1] * COMPANY + company[1:], minlength=len(beside))
+                found, first, n = np.unique(tokens.hashes.view(np.int64), return_index=True, return_counts=True)
+                yield rows(0, found, tokens.endings[first], n)
+        keys = np.flatnonzero(beside)
+        yield rows(1, keys, np.zeros(len(keys)), beside[keys])
 
     return docs.select("text").mapInArrow(run, "kind int, key long, ending int, n long").groupBy(
         "kind", "key", "ending").agg(F.sum("n").alias("n"))
