@@ -123,6 +123,37 @@ def test_licences(spark, docs, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_licences_of_one_family_and_inside_longer_texts(spark):
+    """Standard notices between made-up sentences."""
+    notice = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as "
+              "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met:\n\n* Redistributions of source code must retain the above copyright notice, this list of "
+           "conditions and the following disclaimer.\n\n* Redistributions in binary form must reproduce the above copyright notice, "
+           "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+           "distribution.\n\n{}THIS SOFTWARE IS PROVIDED BY THE AUTHORS")
+    third = ("* Neither the name of the author nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.\n\n")
+    expected = [
+        ("GPL-2.0", notice.format("program", "General Public", "2")), ("GPL-3.0", notice.format("program", "General Public", "3")),
+        ("AGPL-3.0", notice.format("program", "Affero General Public", "3")),
+        ("LGPL-2.1", notice.format("library", "Lesser General Public", "2.1")),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was "
+                    "not distributed with this\nfile, You can obtain one at http://mozilla.org/MPL/2.0/."),
+        ("MIT", "This project is released under the MIT License."), ("BSD-2-Clause", bsd.format("")),
+        ("BSD-3-Clause", bsd.format(third)),
+        ("CC-BY-SA-4.0", "This page is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        (None, "This page is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ]
+    rows = [(k, f"{before}{text}{after}") for k, (_, text) in enumerate(expected)
+            for before, after in (("", ""), ("The river is quiet today. ", " Seven stones lie in it, and nobody counts them."))]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        licence = expected[row["doc_id"]][0]
+        assert (row["licence"], row["licences"]) == (licence, [licence] if licence else [])
+
+
 def test_toxicity_learns_words_and_tolerates_inserted_letters(spark, empty):
     """The insults are made up, and so are the texts around them."""
     draw = random.Random(3)
