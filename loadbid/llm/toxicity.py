@@ -262,12 +262,13 @@ def _logistic(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> bytes:
+def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6000) -> bytes:
     """Train on `docs` (doc_id, text) by `labels` (doc_id, toxic) and return the model.
 
-    At most `max_documents` labelled documents, chosen by hash, are used; one task trains on them.
+    At most `max_documents` labelled documents of `docs`, chosen by hash, are used; one task trains on them.
     """
-    chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(
+    present = labels.where("toxic is not null").join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = present.groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 

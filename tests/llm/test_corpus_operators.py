@@ -173,6 +173,9 @@ def test_toxicity_learns_words_and_tolerates_inserted_letters(spark, empty):
     scored = rows_by_id(toxicity.score_documents(docs, model))
     right = [scored[k]["predicted"] == toxic[k] for k in range(300, 400)]
     assert np.mean(right) > 0.95
+    elsewhere = spark.range(1000, 31000).selectExpr("id as doc_id", "0 as toxic")  # labels without a document take no place
+    crowded = rows_by_id(toxicity.score_documents(docs, toxicity.fit(docs, labels.union(elsewhere), max_documents=300)))
+    assert np.mean([crowded[k]["predicted"] == toxic[k] for k in range(300, 400)]) > 0.95
     clean = "balo minkutar veskuren lo"
     hidden = [f"{clean} {w} {clean}" for w in ("glurp.head", "s n o z w i t", "GLURPxHEAD", clean)]
     odd = spark.createDataFrame([*enumerate(hidden), (4, None), (5, "")], "doc_id long, text string")
