@@ -207,6 +207,17 @@ def test_fingerprints_notice_order(spark):
     assert 0.1 < both < 0.9
 
 
+def test_fingerprints_of_texts_with_few_words(spark):
+    """Made-up rows of characters: a long text without blanks, one and two words, and long words among short ones."""
+    draw = random.Random(8)
+    first, second, third, fourth = ("".join(chr(draw.randrange(0x4E00, 0x5E00)) for _ in range(n)) for n in (900, 300, 300, 40))
+    texts = [first, "Lanternmaker", "copper riverstones", f"{second} {third}", fourth]
+    found = rows_by_id(fingerprints.fingerprint_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for k in range(len(texts)):
+        assert found[k]["near_edited"] > found[k]["near_next"], k
+    assert found[0]["near_edited"] > 0.3 and found[3]["near_edited"] > 0.3
+
+
 def test_language_model(docs, empty):
     held_out = F.col("doc_id") % 4 == 0
     texts = made_up_texts()
