@@ -1,7 +1,7 @@
 """Corpus jobs over whole tables: each takes (spark, data_dir) and returns a DataFrame.
 
 `data_dir` holds the tables as Parquet: documents (doc_id, text, lang, source,
-n_chars), labels (doc_id, quality, toxic) and conversations (conv_id, turn, role, text).
+n_chars), labels (doc_id, quality, toxic), benchmark (item_id, text) and conversations (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbid.llm import (
-    bpe, fingerprints, language_model, licences, mixing, near_dedup, quality, sharding, toxicity,
+    bpe, contamination, filter_audit, fingerprints, language_model, licences, mixing, near_dedup, quality, resampling,
+    sharding, toxicity,
 )
 from loadbid.plans.store import ensure_checkpoint_dir
 
@@ -97,3 +98,24 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of each document and of an edited copy, and how well they tell the copy from another text."""
     return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in each language, in every order they can run in."""
+    return filter_audit.audit_document_filters(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to use words as the benchmark does."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is copied from benchmark items, and from which."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = contamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", contamination.hit_words().alias("n_hit"), F.size("leaked_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("leaked_items", ","), 256).alias("items_sha256"),
+        (F.size("leaked_spans") > 0).alias("contaminated"))

@@ -31,10 +31,19 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODES = mix(_LOWER.astype(np.uint64) + np.uint64(1))
+CASED_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+
+# Plain words are runs of a-z, 0-9 and characters beyond ASCII: capitals become small, all else a blank.
+PLAIN = np.full(256, 32, dtype=np.uint8)
+for _kept in (slice(48, 58), slice(97, 123), slice(128, 256)):
+    PLAIN[_kept] = np.arange(256)[_kept]
+PLAIN[65:91] = np.arange(97, 123)
 
 
 @functools.lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first `size` powers of MULTIPLIER and of its inverse, modulo 2^64."""
+
     def series(base):
         steps = np.full(size, base, dtype=np.uint64)
         steps[0] = 1
@@ -73,16 +82,19 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(data, starts, ends), firsts
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the given spans, which are in order and do not overlap."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+    """Hashes of the given spans, which are in order and do not overlap.
+
+    `codes` gives each byte its value; CASED_CODES tells capitals from small letters.
+    """
     out = np.empty(len(starts), dtype=np.uint64)
     done = 0
     while done < len(starts):
         until = max(done + 1, int(np.searchsorted(ends, starts[done] + BLOCK_BYTES, side="right")))
         low, high = starts[done], ends[until - 1]
-        power, inverse = _powers(max(BLOCK_BYTES, 1 << int(high - low).bit_length()))
+        power, inverse = powers(max(BLOCK_BYTES, 1 << int(high - low).bit_length()))
         sums = np.zeros(high - low + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[data[low:high]] * power[: high - low], out=sums[1:])
+        np.cumsum(codes[data[low:high]] * power[: high - low], out=sums[1:])
         s, e = starts[done:until] - low, ends[done:until] - low
         out[done:until] = mix((sums[e] - sums[s]) * inverse[s] + (e - s).astype(np.uint64))
         done = until
