@@ -118,9 +118,10 @@ def text_filters(
 
 def with_copies(flagged: DataFrame) -> DataFrame:
     """Sets bit E (16) of documents whose text a smaller doc_id has too; rows without doc_id never fail it."""
-    first = flagged.groupBy("digest").agg(F.min("doc_id").alias("_first"))
-    copy = F.coalesce(F.col("doc_id") > F.col("_first"), F.lit(False))
-    return flagged.join(first, "digest").withColumn(
+    first = flagged.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("_first", F.lit(True))
+    copy = F.col("_first").isNull() & F.col("doc_id").isNotNull()
+    # Joined by doc_id as well, a text with many copies is spread over all tasks.
+    return flagged.join(first, ["doc_id", "digest"], "left").withColumn(
         "fails", F.col("fails").bitwiseOR(F.when(copy, 16).otherwise(0))).drop("digest", "_first")
 
 
