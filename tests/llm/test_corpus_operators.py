@@ -85,6 +85,32 @@ def test_links_between_nodes_that_miss_the_pivot(spark):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
+def test_rows_that_repeat_an_id(spark):
+    """A unique text must not go with a near copy of another document that has its id."""
+    first, second, third = (" ".join(f"{x}{k}" for k in range(60)) for x in "xyz")
+    rows = [(3, first), (7, second), (7, first), (9, third), (9, third), (9, third + " end"), (None, first), (5, ""), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["component_id"], r["kept"]) for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {(3, 3, True), (7, 7, True), (7, 3, False), (9, 9, True), (None, None, True), (5, 5, True), (6, 6, True)}
+    left = sorted((r["doc_id"] or 0, r["text"]) for r in near_dedup.without_near_duplicates(docs).collect())
+    assert [(k, t.removesuffix(" end")) for k, t in left] == [(0, first), (3, first), (5, ""), (6, ""), (7, second), (9, third)]
+
+
+def test_links_of_a_group_span_it_once(spark):
+    """600 texts that are alike, but not like the one they are all compared with first."""
+    sets = [(0, list(range(1000, 1050)))] + [(k, [*range(60), 2000 + k]) for k in range(1, 601)]
+    nodes = spark.createDataFrame(sets, "node long, shingles array<long>")
+    pairs = spark.createDataFrame([(0, k) for k in range(1, 601)], "pivot long, node long")
+    nothing = spark.createDataFrame([], "node long, component long")
+    for block in (1 << 18, 10_000):
+        links = near_dedup._links_within_groups(pairs, nodes, nothing, 75, block).collect()
+        group = {k: k for k in range(1, 601)}
+        for a, b in links:
+            old, new = group[b], group[a]
+            group = {k: new if g == old else g for k, g in group.items()}
+        assert len(set(group.values())) == 1 and len(links) < 600 * (1 if block > 10_000 else 10)
+
+
 def test_source_targets_and_copies(docs, empty):
     size = F.size(quality.words_of(F.col("text")))
     found = mixing.mix_sources(docs, size).collect()
@@ -285,8 +311,9 @@ def test_permutation_and_its_inverse(total):
 
 def test_bpe_equals_the_tokenizer(docs, empty):
     definition, tokenizer = bpe.read_definition(TOKENIZER), Tokenizer.from_file(TOKENIZER)
-    encoded = bpe.encode_texts(docs, definition, decoded=True)
+    encoded = bpe.encode_texts(docs, definition, decoded=True, round_trip=True)
     found = rows_by_id(encoded)
+    assert all(row["round_trip"] for row in found.values())
     again = rows_by_id(bpe.decode_ids(encoded.drop("decoded"), definition))
     for k, text in enumerate(made_up_texts()):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
@@ -295,6 +322,21 @@ def test_bpe_equals_the_tokenizer(docs, empty):
     assert bpe.decode_ids(bpe.encode_texts(empty, definition), definition).count() == 0
 
 
+def test_words_are_cut_as_the_tokenizer_does():
+    """Random strings of awkward characters, with a table of a few words only."""
+    definition, tokenizer = bpe.read_definition(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    table = bpe.word_table([b" the", b"the", b" ", b"'s"], bpe.plain_tokenizer(definition))
+    encoder, draw = bpe.Encoder(definition, table), random.Random(1)
+    parts = [*"ab strevmld'' \n\t 12é世!?.", "\u3000", "\u0300", "\u0660", "\x1c", "\x85", " the", "'s", "'re", "<|endoftext|>", "\U0001F600"]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(25))) for _ in range(5000)]
+    ids, starts = encoder.run(pa.array(texts))
+    for text, a, b in zip(texts, starts[:-1], starts[1:], strict=True):
+        assert ids[a:b].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    wrong = bpe.WordTable(table.hashes, table.begins, table.ids[::-1].copy())  # a wrong table does not spoil the result
+    ids, starts = bpe.Encoder(definition, wrong).run(pa.array(texts[:500]))
+    assert ids.tolist() == [i for text in texts[:500] for i in tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def test_preferences(spark):
     """Invented chat turns."""
     schema = "conv_id long, turn long, role string, text string"
