@@ -31,9 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    copies = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates. Documents without words stay."""
+    return near_dedup.without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,10 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
     definition = bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return bpe.encode_texts(docs, definition, decoded=True).withColumns({
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": F.col("decoded") == F.coalesce("text", F.lit("")),
-    }).drop("text", "decoded")
+    encoded = bpe.encode_texts(docs, definition, round_trip=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [
