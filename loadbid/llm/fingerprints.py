@@ -1,9 +1,9 @@
 """Document fingerprints that follow edit distance: order min-hash.
 
 A text's pairs of neighbouring units are numbered by occurrence, so a pair that occurs
-three times counts as three different items. Units are words; very long words, as in scripts
-without blanks, and short texts are cut into pairs of characters instead, so that an edit
-leaves the items around it as they are. A hash deals the items into
+three times counts as three different items. The first and the last unit are items of their own too.
+Units are words. The first word and long ones, and so all of a text in scripts without blanks, are cut into
+pairs of characters instead, so that an edit leaves the items around it as they are. A hash deals the items into
 slots; the smallest few of a slot, put back into text order and hashed together,
 are the slot's mark. Two texts share a mark when they share these items in the
 same order, so unlike plain min-hash the likeness falls when passages are
@@ -21,8 +21,7 @@ from loadbid.llm.quality import words_of
 SLOT_BITS = 5
 SLOTS = 1 << SLOT_BITS
 TUPLE = 2
-LONG_WORD = 16  # words with more characters are cut
-SHORT_TEXT = 64  # in texts with at most so many characters all words are cut
+LONG_WORD = 11  # words with more characters are cut
 # An item is one long: the upper bits of its hash, then its place in the text.
 PLACE_BITS = 24
 PLACES = (1 << PLACE_BITS) - 1
@@ -38,32 +37,26 @@ def _characters(word: Column) -> Column:
         chars, lambda c, i: F.concat(c, F.coalesce(F.get(chars, i + 1), F.lit(""))))), 1)
 
 
-def _units(text: Column, words: Column) -> Column:
-    """The words of a text, cut where they are long or the text is short."""
-
-    def is_long(word: Column) -> Column:
-        return F.length(word) > LONG_WORD
-
-    return F.when(F.length(text) <= SHORT_TEXT, F.flatten(F.transform(words, _characters))).when(
-        F.exists(words, is_long),
-        F.flatten(F.transform(words, lambda x: F.when(is_long(x), _characters(x)).otherwise(F.array(x)))),
-    ).otherwise(words)
+def _units(words: Column) -> Column:
+    """The words of a text; the first word and long ones are cut."""
+    return F.flatten(F.transform(words, lambda word, k: F.when(
+        (k == 0) | (F.length(word) > LONG_WORD), _characters(word)).otherwise(F.array(word))))
 
 
 def with_order_min_hash(rows: DataFrame, text: str, name: str) -> DataFrame:
     """`rows` with the marks of column `text`: an array of SLOTS ints, null where a slot has no items.
 
-    Null and empty texts have no items. A single unit is an item too.
+    Null and empty texts have no items. In a text of over 16 million units, places count from 0 again after as many.
     """
     w, pairs, starts, items, least = (f"_{name}_{k}" for k in ("words", "pairs", "starts", "items", "least"))
     hash_of = lambda x: F.shiftright(x, PLACE_BITS)
     slot_of = lambda x: F.shiftrightunsigned(x, 64 - SLOT_BITS)
-    n_pairs = F.greatest(F.size(w) - 1, F.least(F.size(w), F.lit(1)))
     steps = rows.withColumn(w, words_of(F.col(text)))
-    steps = steps.withColumn(w, F.transform(_units(F.col(text), F.col(w)), lambda x: F.xxhash64(x)))
+    steps = steps.withColumn(w, F.transform(_units(F.col(w)), lambda x: F.xxhash64(x)))
     # Sorted, equal pairs are neighbours in text order: each run gives the occurrences of one pair.
+    with_end = F.when(F.size(w) > 0, F.concat(w, F.array(F.lit(None).cast("long")))).otherwise(F.col(w))
     steps = steps.withColumn(pairs, F.sort_array(F.transform(
-        F.slice(w, 1, n_pairs), lambda x, i: _item(F.xxhash64(x, F.get(w, i + 1)), i.cast("long")))))
+        with_end, lambda x, i: _item(F.xxhash64(F.get(w, i - 1), x), i.cast("long")))))
     steps = steps.withColumn(starts, F.filter(
         F.sequence(F.lit(0), F.greatest(F.size(pairs) - 1, F.lit(0))),
         lambda j: (j == 0) | (hash_of(F.get(pairs, j)) != hash_of(F.get(pairs, j - 1)))))

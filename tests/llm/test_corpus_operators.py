@@ -244,6 +244,17 @@ def test_fingerprints_of_texts_with_few_words(spark):
     assert found[0]["near_edited"] > 0.3 and found[3]["near_edited"] > 0.3
 
 
+def test_fingerprints_survive_one_more_letter(spark):
+    """Made-up texts of every length from 20 to 200 characters, each with one letter more at the end, the start or inside."""
+    draw = random.Random(2)
+    text = " ".join("".join(draw.choice("abcdefghij") for _ in range(draw.randrange(2, 11))) for _ in range(60))
+    rows = [(text[:n], changed) for n in range(20, 201) for changed in (text[:n] + "k", "k" + text[:n], f"{text[:n // 2]}k{text[n // 2: n]}")]
+    marks = fingerprints.with_order_min_hash(spark.createDataFrame(rows, "x string, y string"), "x", "m")
+    near = fingerprints.with_order_min_hash(marks, "y", "n").select(F.length("x"), fingerprints.likeness(F.col("m"), F.col("n"))).collect()
+    assert len(near) == len(rows) and min(value for _, value in near) >= 0.1
+    assert np.mean([value for length, value in near if length > 60]) > 0.5
+
+
 def test_language_model(docs, empty):
     held_out = F.col("doc_id") % 4 == 0
     texts = made_up_texts()
