@@ -212,8 +212,20 @@ def frequent_words(texts: DataFrame, definition: str, max_words: int) -> WordTab
     """Ids of the words that make up at least one in `max_words` of all: never more than `max_words`."""
     counted = count_words(texts).checkpoint()
     total = counted.agg(F.sum("n")).first()[0] or 0
-    words = [bytes(row[0]) for row in counted.where(F.col("n") * max_words >= total).select("word").toLocalIterator()]
-    return word_table(words, plain_tokenizer(definition))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = plain_tokenizer(definition)
+        for batch in batches:
+            table = word_table(batch.column("word").to_pylist(), tokenizer)
+            ids = pa.ListArray.from_arrays(pa.array(table.begins.astype(np.int32)), pa.array(table.ids))
+            yield pa.RecordBatch.from_arrays([pa.array(table.hashes.view(np.int64)), ids], names=["hash", "ids"])
+
+    # The tokenizer takes memory that tasks have and Spark's driver may not.
+    frequent = counted.where(F.col("n") * max_words >= total).select("word").mapInArrow(run, "hash long, ids array<int>").toArrow()
+    hashes, ids = frequent["hash"].to_numpy().view(np.uint64), frequent["ids"].combine_chunks()
+    order = np.argsort(hashes)
+    ids = ids.take(pa.array(order))
+    return WordTable(hashes[order], ids.offsets.to_numpy().astype(np.int64), ids.values.to_numpy())
 
 
 def encode_texts(
