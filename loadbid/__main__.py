@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("daily-run", help="bid for run date + lead days and publish every output")
     run.add_argument("--run-date", type=_date, required=True)
-    run.add_argument("--recompute", action="store_true", help="repeat steps that are already finished")
+    run.add_argument("--recompute", action="store_true", help="bid again for a finished day and replace its outputs")
     fill = sub.add_parser("backfill", help="recompute snapshots for a range of delivery days")
     fill.add_argument("--first-day", type=_date, required=True)
     fill.add_argument("--last-day", type=_date, required=True)
@@ -72,7 +72,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "daily-run":
         if not history_seeded(spark, store):
             seed_history(jobs.history_of(spark, args.data_dir), store)
-        bids = daily_run.daily_bid_run(spark, store, readings, registry, prices, args.run_date, settings, recompute=args.recompute)
+        bids = daily_run.daily_bid_run(spark, store, readings, registry, prices, args.run_date, settings)
+        if args.recompute:
+            bids = daily_run.recompute_finished_day(
+                spark, store, readings, registry, prices, settings.delivery_day(args.run_date), settings)
         print(f"{bids.count()} bids for {settings.delivery_day(args.run_date)} in {store.snapshot}")
     else:
         bids = daily_run.backfill_bid_snapshots(

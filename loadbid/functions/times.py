@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # H:M:S with hours 0-24, minutes and seconds 0-59; leading zeros allowed.
-_VALID_HMS = r"^0*([0-9]|1[0-9]|2[0-4]):0*([0-9]|[1-5][0-9]):0*([0-9]|[1-5][0-9])$"
+_VALID_HMS = r"^0*([0-9]|1[0-9]|2[0-4]):0*([0-9]|[1-5][0-9]):0*([0-9]|[1-5][0-9])\z"
 
 
 def _clock_text(read_time: Column) -> Column:

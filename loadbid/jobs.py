@@ -1,7 +1,8 @@
 """Runnable jobs: each takes (spark, data_dir) and returns a DataFrame.
 
-`data_dir` holds the four inputs as Parquet: meter_readings, meter_registry,
-zonal_prices and bid_history. The site's bid rules are in SITE; the delivery
+`data_dir` holds the inputs as Parquet: meter_readings, meter_registry,
+zonal_prices and bid_history, and for a few jobs bid_journal, registry_snapshots
+or price_feed. The site's bid rules are in SITE; the delivery
 day that reports default to is DELIVERY_DAY. Jobs that publish tables write
 them under the output root (the `spark.loadbid.output.dir` setting, or the
 `loadbid` folder of the SQL warehouse) in a folder of their own per call, and
@@ -16,8 +17,12 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadbid.operators import anomaly, approx, bids, forecast, history, learned, load, prices, quality, registry
+from loadbid.operators import (
+    anomaly, approx, bids, forecast, gaps, history, journal, learned, learned_prices, load, prices, quality,
+    registrations, registry, strategies,
+)
 from loadbid.operators.sql import reference_sql as render
 from loadbid.plans import daily_run
 from loadbid.plans.store import (
@@ -25,13 +30,21 @@ from loadbid.plans.store import (
 )
 from loadbid.settings import BidSettings
 from loadbid.sources import ingest
-from loadbid.sources.tables import read_history, read_prices, read_readings, read_registry
+from loadbid.sources.tables import (
+    read_history, read_journal, read_price_feed, read_prices, read_readings, read_registry, read_registry_snapshots,
+)
 
 # Bid rules of the site: one client is left out of bids and one has a 0.98 loss factor.
 SITE = BidSettings(
     excluded_clients=("FRIGORIFICOS NEVALTO",),
     loss_factors=(("PANIFICADORA SOLVEGA", 0.98),),
 )
+# Rules for holidays: Sunday's load profile, for another participant with its own clients.
+HOLIDAY = BidSettings(
+    profile_weekday=6, participant="P7304", excluded_clients=("CONSORCIO PARQUE TALVERIZ",),
+    loss_factors=(("PANIFICADORA SOLVEGA", 0.95), ("FRIGORIFICOS NEVALTO", 0.97)),
+)
+HOLIDAY_DAY = dt.date(2026, 11, 16)
 DELIVERY_DAY = dt.date(2026, 11, 30)
 RUN_DAY = SITE.run_day(DELIVERY_DAY)
 AS_OF_CUTOFF = dt.datetime(2026, 11, 27, 0, 0, 0)
@@ -56,6 +69,18 @@ def history_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history(spark, f"{data_dir}/bid_history.parquet")
 
 
+def journal_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_journal(spark, f"{data_dir}/bid_journal.parquet")
+
+
+def snapshots_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_registry_snapshots(spark, f"{data_dir}/registry_snapshots.parquet")
+
+
+def price_feed_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_price_feed(spark, f"{data_dir}/price_feed.parquet")
+
+
 def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.loadbid.output.dir", None)
     if configured:
@@ -162,6 +187,29 @@ def daily_bid_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recompute_finished_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bid from the readings that had arrived by the run, archive, and bid again from all of them."""
+    store = fresh_store(spark, data_dir, "recompute_finished_day")
+    seed_history(history_of(spark, data_dir), store)
+    readings, points, market = readings_of(spark, data_dir), registry_of(spark, data_dir), prices_of(spark, data_dir)
+    known = readings.where(readings.loaded_at <= AS_OF_CUTOFF)
+    daily_run.daily_bid_run(spark, store, known, points, market, RUN_DAY, SITE)
+    return daily_run.recompute_finished_day(spark, store, readings, points, market, DELIVERY_DAY, SITE)
+
+
+def holiday_bid_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions of a holiday, with its snapshot and report, under the holiday's own rules."""
+    store = fresh_store(spark, data_dir, "holiday_bid_run")
+    daily_run.publish_day_ahead_bids(
+        spark, store, readings_of(spark, data_dir), registry_of(spark, data_dir), prices_of(spark, data_dir),
+        HOLIDAY_DAY, HOLIDAY,
+    )
+    daily_run.publish_report(spark, store, HOLIDAY_DAY)
+    sent = daily_run.publish_submissions(spark, store, HOLIDAY_DAY, HOLIDAY)
+    return sent.select(
+        "bid_date", "zone", "element", F.lit(HOLIDAY.participant).alias("participant"), "n_steps", "steps", "request_xml")
+
+
 def backfill_bid_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     store = fresh_store(spark, data_dir, "backfill_bid_snapshots")
     return daily_run.backfill_bid_snapshots(
@@ -233,6 +281,17 @@ def meter_load_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.meter_load_share(readings_of(spark, data_dir), registry_of(spark, data_dir), SITE)
 
 
+def gap_filled_element_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    readings = readings_of(spark, data_dir)
+    span = readings.where(readings.read_date.between(READING_FIRST_DAY, BACKTEST_LAST_DAY))
+    return gaps.gap_filled_element_load(load.bid_load_rows(span, registry_of(spark, data_dir), SITE))
+
+
+def element_load_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registrations.element_load_restatement(
+        readings_of(spark, data_dir), registry_of(spark, data_dir), snapshots_of(spark, data_dir), SITE)
+
+
 # Forecasts
 
 def load_forecast_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,6 +310,12 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bid_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return strategies.bid_strategy_backtest(
+        readings_of(spark, data_dir), registry_of(spark, data_dir), prices_of(spark, data_dir),
+        HISTORY_FIRST_DAY, BACKTEST_LAST_DAY, SITE)
+
+
 # Prices
 
 def served_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,6 +391,15 @@ def imbalance_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def client_cost_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.client_cost_statement(
+        history_of(spark, data_dir), client_hourly_load(spark, data_dir), prices_of(spark, data_dir))
+
+
+def bid_revision_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journal.bid_revision_trail(journal_of(spark, data_dir))
+
+
 def bid_factor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.bid_factor_audit(history_of(spark, data_dir), SITE)
 
@@ -382,6 +456,10 @@ def element_zone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.element_zone_conflicts(registry_of(spark, data_dir))
 
 
+def element_reassignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registrations.element_reassignment_history(snapshots_of(spark, data_dir))
+
+
 def element_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark, f"{output_root(spark)}/_checkpoints")
     return registry.element_link_groups(registry_of(spark, data_dir))
@@ -406,6 +484,8 @@ def approx_reporting_points(spark: SparkSession, data_dir: str) -> DataFrame:
 _SQL_RANGES = {
     "forecast_backtest": (HISTORY_FIRST_DAY, BACKTEST_LAST_DAY),
     "rolling_weekday_forecast": (READING_FIRST_DAY, DELIVERY_DAY),
+    "gap_filled_element_load": (READING_FIRST_DAY, BACKTEST_LAST_DAY),
+    "bid_strategy_backtest": (HISTORY_FIRST_DAY, BACKTEST_LAST_DAY),
 }
 
 REFERENCE_SQL_JOBS = [
@@ -423,13 +503,14 @@ REFERENCE_SQL_JOBS = [
     "reading_validation_report", "orphan_readings", "duplicate_registry_ids", "client_name_variants",
     "meter_interval_completeness", "duplicate_readings", "late_readings", "reading_arrival_lag",
     "reading_value_outliers", "reactive_power_factor", "backfill_bid_snapshots", "bid_curves",
-    "element_link_groups",
+    "element_link_groups", "recompute_finished_day", "gap_filled_element_load", "element_load_restatement",
+    "bid_strategy_backtest", "client_cost_statement", "bid_revision_trail", "element_reassignment_history",
 ]
 
 # Streaming jobs whose final table has a reference statement of its own.
 REFERENCE_SQL_STREAMS = [
     "stream_meter_ingest", "stream_reading_dedup", "stream_element_hourly_load", "zone_daily_energy_settled",
-    "stream_arrival_monitor", "meter_outage_sessions", "realtime_spread_alerts",
+    "stream_arrival_monitor", "meter_outage_sessions", "realtime_spread_alerts", "stream_current_prices",
 ]
 
 
@@ -460,5 +541,17 @@ def learned_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PRICE_TRAIN_LAST_DAY = dt.date(2026, 11, 20)
+PRICE_TEST_LAST_DAY = dt.date(2026, 11, 27)
+
+
+def learned_price_gap_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = fresh_store(spark, data_dir, "learned_price_gap_forecast")
+    test_first_day = PRICE_TRAIN_LAST_DAY + dt.timedelta(days=1)
+    return learned_prices.learned_price_gap_forecast(
+        spark, prices.market_prices(prices_of(spark, data_dir), TRAIN_FIRST_DAY, PRICE_TEST_LAST_DAY),
+        TRAIN_FIRST_DAY, PRICE_TRAIN_LAST_DAY, test_first_day, PRICE_TEST_LAST_DAY, f"{store.root}/model")
+
+
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.reading_anomaly_scores(readings_of(spark, data_dir), registry_of(spark, data_dir), SITE)

@@ -91,28 +91,35 @@ def weekday_hour_profile(element_load: DataFrame, bid_date: dt.date, settings: B
     )
 
 
-def rolling_weekday_forecast(
-    element_load: DataFrame, first_day: dt.date, last_day: dt.date, weeks: int = 4
+def forecast_and_actual(
+    element_load: DataFrame, first_day: dt.date, last_day: dt.date, lags: list[int], weekday: int | None = None,
 ) -> DataFrame:
-    """Forecast of each date d from the loads of d-7, ..., d-7*weeks that exist.
+    """Mean load `lags` days earlier (forecast_mwh, from n_days days) beside the day's own (actual_mwh); a missing side is null.
 
-    Each load row is sent forward to the dates it helps forecast; the actual of
-    d is attached with an outer join on the full key.
+    Each load row is sent to its own date as well as to those it forecasts, so one aggregate gives both. With a
+    `weekday` only loads of that weekday forecast.
     """
-    lags = [7 * w for w in range(1, weeks + 1)]
     sent = (
-        element_load.withColumn("lag", F.explode(F.array(*[F.lit(k) for k in lags])))
-        .withColumn("target", F.date_add(F.col("read_date"), F.col("lag")))
-        .where(F.col("target").between(F.lit(first_day), F.lit(last_day)))
-        .groupBy("zone", "element", F.col("target").alias("read_date"), "hour")
-        .agg(F.avg("mwh").alias("forecast_mwh"), F.count(F.lit(1)).alias("n_weeks"))
-    )
-    actual = element_load.where(F.col("read_date").between(F.lit(first_day), F.lit(last_day))).select(
-        "zone", "element", "read_date", "hour", F.col("mwh").alias("actual_mwh")
-    )
-    return sent.join(actual, ["zone", "element", "read_date", "hour"], "left").select(
-        "zone", "element", "read_date", "hour", "forecast_mwh", "n_weeks", "actual_mwh"
+        element_load.withColumn("lag", F.explode(F.array(*map(F.lit, [0, *lags]))))
+        .withColumn("bid_date", F.date_add(F.col("read_date"), F.col("lag")))
+        .where(F.col("bid_date").between(F.lit(first_day), F.lit(last_day)))
     )
+    counts = F.lit(True) if weekday is None else weekday_number(F.col("read_date")) == weekday
+    earlier = F.when((F.col("lag") > 0) & counts, F.col("mwh"))
+    return sent.groupBy("bid_date", "zone", "element", "hour").agg(
+        F.avg(earlier).alias("forecast_mwh"), F.count(earlier).alias("n_days"),
+        F.sum(F.when(F.col("lag") == 0, F.col("mwh"))).alias("actual_mwh"),
+    ).where("n_days > 0 or actual_mwh is not null")
+
+
+def rolling_weekday_forecast(
+    element_load: DataFrame, first_day: dt.date, last_day: dt.date, weeks: int = 4
+) -> DataFrame:
+    """Per date and element hour, the mean of up to `weeks` earlier same-weekday loads, with the measured load if any."""
+    both = forecast_and_actual(element_load, first_day, last_day, [7 * w for w in range(1, weeks + 1)])
+    return both.where("n_days > 0").select(
+        "zone", "element", F.col("bid_date").alias("read_date"), "hour", "forecast_mwh", F.col("n_days").alias("n_weeks"),
+        "actual_mwh")
 
 
 def forecast_backtest(
@@ -123,15 +130,7 @@ def forecast_backtest(
     lo = first_day - dt.timedelta(days=max(lags))
     window = readings.where(F.col("read_date").between(F.lit(lo), F.lit(last_day)))
     load = element_hourly_load(window, registry, settings)
-    forecast = forecast_from_element_load(load, first_day, last_day, settings).select(
-        "bid_date", "zone", "element", "hour", F.col("baseline_mwh").alias("forecast_mwh")
-    )
-    actual = load.where(F.col("read_date").between(F.lit(first_day), F.lit(last_day))).select(
-        F.col("read_date").alias("bid_date"), "zone", "element", "hour", F.col("mwh").alias("actual_mwh")
-    )
-    both = forecast.join(actual, ["bid_date", "zone", "element", "hour"], "full").na.fill(
-        0.0, ["forecast_mwh", "actual_mwh"]
-    )
+    both = forecast_and_actual(load, first_day, last_day, lags, settings.profile_weekday).na.fill(0.0, ["forecast_mwh", "actual_mwh"])
     return both.groupBy("bid_date", "zone", "element").agg(
         F.count(F.lit(1)).alias("n_hours"),
         F.sum("forecast_mwh").alias("forecast_mwh"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadbid.functions.calendar import calendar_columns
 from loadbid.functions.rounding import round_report
-from loadbid.operators.prices import DAY_AHEAD, REAL_TIME, valid_prices
+from loadbid.operators.prices import DAY_AHEAD, REAL_TIME, market_means, valid_prices
 from loadbid.settings import BidSettings
 
 KEY = ["bid_date", "zone", "element", "hour"]
@@ -146,3 +146,24 @@ def bid_factor_audit(history: DataFrame, settings: BidSettings, tolerance: float
 def bid_calendar(history: DataFrame, settings: BidSettings) -> DataFrame:
     dates = history.select("bid_date").distinct()
     return dates.select("bid_date", *calendar_columns(F.col("bid_date"), settings))
+
+
+def client_cost_statement(history: DataFrame, client_load: DataFrame, prices: DataFrame) -> DataFrame:
+    """What each client owes per delivery date for the energy bought for it.
+
+    The cost of an archived bid, bid * da + (load - bid) * rt, is split over the clients of its element and
+    hour in proportion to their load (`client_load`: zone, element, client, read_date, hour, mwh). Without any load it goes to
+    client null. Bids without both prices are left out. The loads of one bid are added up in a
+    window, which holds one row for each client of an element.
+    """
+    means = market_means(valid_prices(prices), ["price_date", "zone", "hour"]).where("da_price is not null and rt_price is not null")
+    priced = archived_bids(history).join(
+        means.select(F.col("price_date").alias("bid_date"), "zone", "hour", "da_price", "rt_price"), ["bid_date", "zone", "hour"])
+    loads = client_load.withColumnRenamed("read_date", "bid_date").withColumn(
+        "actual", F.sum("mwh").over(Window.partitionBy(*KEY)))
+    shared = priced.join(loads.where("actual != 0"), KEY, "left")
+    actual = F.coalesce("actual", F.lit(0.0))
+    cost = F.col("bid_mwh") * F.col("da_price") + (actual - F.col("bid_mwh")) * F.col("rt_price")
+    return shared.groupBy("bid_date", "client").agg(
+        F.count(F.lit(1)).alias("n_hours"), F.sum(F.coalesce("mwh", F.lit(0.0))).alias("mwh"),
+        F.sum(cost * F.coalesce(F.col("mwh") / F.col("actual"), F.lit(1.0))).alias("cost"))

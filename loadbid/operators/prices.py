@@ -39,7 +39,7 @@ def served_zone_names(registry: DataFrame) -> DataFrame:
     return registry.where(F.col("zone").isNotNull()).select("zone").distinct()
 
 
-def _market_means(df: DataFrame, keys: list[str]) -> DataFrame:
+def market_means(df: DataFrame, keys: list[str]) -> DataFrame:
     da = F.when(F.col("market") == DAY_AHEAD, F.col("price"))
     rt = F.when(F.col("market") == REAL_TIME, F.col("price"))
     return df.groupBy(*keys).agg(
@@ -50,6 +50,12 @@ def _market_means(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def market_prices(prices: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Mean day-ahead and real-time price per price_date, zone and hour (`da_price`, `rt_price`)."""
+    days = prices.where(F.col("price_date").between(F.lit(first_day), F.lit(last_day)))
+    return market_means(valid_prices(days), ["price_date", "zone", "hour"]).drop("n_da", "n_rt")
+
+
 def price_profile_days(
     prices: DataFrame, registry: DataFrame, first_day: dt.date, last_day: dt.date, settings: BidSettings
 ) -> DataFrame:
@@ -72,7 +78,7 @@ def price_profile_days(
         .where(F.col("bid_date").between(F.lit(first_day), F.lit(last_day)))
     )
     served = join_dimension(sent, served_zone_names(registry), "zone", "left_semi", settings.broadcast_row_limit)
-    return _market_means(served, ["bid_date", "zone", "hour"])
+    return market_means(served, ["bid_date", "zone", "hour"])
 
 
 def zone_price_profile(prices: DataFrame, registry: DataFrame, bid_date: dt.date, settings: BidSettings) -> DataFrame:
@@ -103,7 +109,7 @@ def served_zones(registry: DataFrame, prices: DataFrame) -> DataFrame:
 
 def daily_market_prices(prices: DataFrame) -> DataFrame:
     """Per zone, price_date and hour: mean day-ahead and real-time price of the day."""
-    return _market_means(valid_prices(prices), ["zone", "price_date", "hour"])
+    return market_means(valid_prices(prices), ["zone", "price_date", "hour"])
 
 
 def zone_weekday_price_profile(prices: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from loadbid.operators.bids import (
     as_history_rows, bid_submissions, bids_for_days, day_ahead_bids, zone_report,
 )
 from loadbid.plans.store import (
-    BidStore, RunLedger, append_bid_history, path_exists, read_bid_snapshot, read_day,
-    write_bid_snapshot, write_day,
+    BidStore, RunLedger, append_bid_history, day_folder, path_exists, read_bid_snapshot, read_day,
+    replace_history_day, write_bid_snapshot, write_day,
 )
 from loadbid.settings import BidSettings
 
@@ -47,14 +47,13 @@ def archive_day(spark: SparkSession, store: BidStore, bid_date: dt.date, run_id:
 
 def daily_bid_run(
     spark: SparkSession, store: BidStore, readings: DataFrame, registry: DataFrame, prices: DataFrame,
-    run_date: dt.date, settings: BidSettings, run_id: str | None = None, recompute: bool = False,
+    run_date: dt.date, settings: BidSettings, run_id: str | None = None,
 ) -> DataFrame:
     """Bid for D = run date + lead days and deliver snapshot, outbox, report and history.
 
     Each step replaces only its own output (D's partition, or this run's
     history folder), so it is safe to repeat; the ledger records finished
-    steps so a restart skips them. `recompute` repeats finished steps too, for
-    example after late readings. Returns D's bids.
+    steps so a restart skips them. Returns D's bids.
     """
     bid_date = settings.delivery_day(run_date)
     run = run_id or f"daily-{run_date.isoformat()}"
@@ -67,12 +66,34 @@ def daily_bid_run(
         ("history", lambda: archive_day(spark, store, bid_date, run)),
     ]
     for name, action in steps:
-        if recompute or not ledger.done(run, name):
+        if not ledger.done(run, name):
             action()
             ledger.mark(run, name)
     return read_bid_snapshot(spark, store, bid_date)
 
 
+def recompute_finished_day(
+    spark: SparkSession, store: BidStore, readings: DataFrame, registry: DataFrame, prices: DataFrame,
+    bid_date: dt.date, settings: BidSettings,
+) -> DataFrame:
+    """Bid again for a day that was already bid, and show what changed.
+
+    Snapshot, outbox and report of the day are replaced, and so are all of its rows in the history, whichever run wrote
+    them. The first bids are kept, so a repeated or restarted recompute still compares with them. Returns
+    bid_date, zone, element, hour, baseline_mwh, bid_mwh and first_bid_mwh.
+    """
+    if not path_exists(spark, f"{day_folder(store.first_snapshot, bid_date)}/_SUCCESS"):
+        write_day(read_bid_snapshot(spark, store, bid_date), store.first_snapshot, bid_date)
+    bids = publish_day_ahead_bids(spark, store, readings, registry, prices, bid_date, settings)
+    publish_submissions(spark, store, bid_date, settings)
+    publish_report(spark, store, bid_date)
+    replace_history_day(spark, as_history_rows(bids), store, bid_date, f"recompute-{bid_date.isoformat()}")
+    first = read_day(spark, store.first_snapshot, schemas.BIDS, bid_date).select(
+        "zone", "element", "hour", F.col("bid_mwh").alias("first_bid_mwh"))
+    return bids.join(first, ["zone", "element", "hour"], "left").select(
+        "bid_date", "zone", "element", "hour", "baseline_mwh", "bid_mwh", "first_bid_mwh")
+
+
 def _write_snapshots(bids: DataFrame, store: BidStore, days: list[dt.date]) -> None:
     """Replace the snapshots of `days`, also of those that have no bids."""
     bids = bids.where(F.col("bid_date").isin(days)).select(*schemas.BID_COLUMNS).persist()

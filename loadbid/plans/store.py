@@ -70,6 +70,11 @@ class BidStore:
     def snapshot(self) -> str:
         return f"{self.root}/bid_snapshot"
 
+    @property
+    def first_snapshot(self) -> str:
+        """Bids of recomputed days as they were at first."""
+        return f"{self.root}/first_bid_snapshot"
+
     @property
     def outbox(self) -> str:
         return f"{self.root}/submission_outbox"
@@ -179,9 +184,18 @@ def upsert_bid_history(spark: SparkSession, rows: DataFrame, store: BidStore, bi
     key = ["bid_date", "zone", "element", "hour"]
     new = rows.select(*schemas.HISTORY_COLUMNS).withColumn(RUN_COLUMN, F.lit(run_id))
     existing = read_history_table(spark, store, with_run=True).where(F.col("bid_date") == F.lit(bid_date))
-    merged = existing.join(new.select(*key).distinct(), key, "left_anti").unionByName(new)
+    _publish_history_day(spark, existing.join(new.select(*key).distinct(), key, "left_anti").unionByName(new), store, bid_date)
+
+
+def replace_history_day(spark: SparkSession, rows: DataFrame, store: BidStore, bid_date: dt.date, run_id: str) -> None:
+    """Make `rows` all that the history holds for a day, whichever runs wrote what was there."""
+    _publish_history_day(spark, rows.select(*schemas.HISTORY_COLUMNS).withColumn(RUN_COLUMN, F.lit(run_id)), store, bid_date)
+
+
+def _publish_history_day(spark: SparkSession, rows: DataFrame, store: BidStore, bid_date: dt.date) -> None:
+    """Write a day's rows as its next version, then mark that as the one to read."""
     version = _history_version(spark, store, bid_date) + 1
-    merged.drop("bid_date").write.mode("overwrite").partitionBy(RUN_COLUMN).parquet(
+    rows.drop("bid_date").write.mode("overwrite").partitionBy(RUN_COLUMN).parquet(
         _version_folder(store, bid_date, version))
     mark = spark.range(1).coalesce(1).select(F.lit(bid_date).alias("bid_date"), F.lit(version).alias(VERSION))
     mark.write.mode("append").parquet(store.history_versions)

@@ -27,6 +27,22 @@ PRICES = T.StructType([
     T.StructField("price", T.DoubleType()),
 ])
 
+PRICE_FEED = T.StructType([*PRICES.fields, T.StructField("published_at", T.TimestampNTZType())])
+
+SNAPSHOTS = T.StructType([REGISTRY.fields[0], T.StructField("valid_from", T.DateType()), *REGISTRY.fields[1:]])
+
+JOURNAL = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("archived_at", T.TimestampNTZType()),
+    T.StructField("archived_by", T.StringType()),
+    T.StructField("bid_date", T.DateType()),
+    T.StructField("zone", T.StringType()),
+    T.StructField("element", T.StringType()),
+    T.StructField("hour", T.IntegerType()),
+    T.StructField("baseline_mwh", T.FloatType()),
+    T.StructField("bid_mwh", T.FloatType()),
+])
+
 HISTORY = T.StructType([
     T.StructField("bid_date", T.DateType()),
     T.StructField("zone", T.StringType()),

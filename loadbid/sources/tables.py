@@ -1,4 +1,4 @@
-"""Readers for the four inputs of the bid job, each with an explicit schema.
+"""Readers for the inputs of the bid jobs, each with an explicit schema.
 
 The readers take a path (file or directory of Parquet). They never infer a
 schema, so a drifting source fails loudly instead of changing types. Filters
@@ -30,3 +30,18 @@ def read_prices(spark: SparkSession, path: str) -> DataFrame:
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """Archived bids with the history's seven typed columns."""
     return spark.read.schema(schemas.HISTORY).parquet(path)
+
+
+def read_journal(spark: SparkSession, path: str) -> DataFrame:
+    """Every write to the bid archive, with its run, time and user."""
+    return spark.read.schema(schemas.JOURNAL).parquet(path)
+
+
+def read_registry_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Copies of the service-point registry, each valid from its date."""
+    return spark.read.schema(schemas.SNAPSHOTS).parquet(path)
+
+
+def read_price_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Prices as published, with the time of publication."""
+    return spark.read.schema(schemas.PRICE_FEED).parquet(path)

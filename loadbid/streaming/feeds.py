@@ -21,6 +21,14 @@ def price_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
+def price_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Prices with the time of their publication."""
+    reader = spark.readStream.schema(schemas.PRICE_FEED)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def run(query, timeout_seconds: float | None = None) -> None:
     """Wait for a query started with an available-now trigger to drain its input."""
     if timeout_seconds is None:

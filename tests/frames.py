@@ -9,7 +9,9 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["meter_readings", "meter_registry", "zonal_prices", "bid_history"]
+TABLES = [
+    "meter_readings", "meter_registry", "zonal_prices", "bid_history", "bid_journal", "registry_snapshots", "price_feed",
+]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

@@ -32,6 +32,7 @@ from tests import golden as G
         ("ERR", False, None, None),
         (None, False, None, None),
         ("07:15:00 ", False, None, None),
+        ("07:15:00\n", False, None, None),
     ],
 )
 def test_reading_time_rule(spark, text, ok, hour, norm):

@@ -15,7 +15,9 @@ ODD_JOBS = [
     "price_quality_report", "dedupe_bid_history", "bid_factor_audit", "reading_value_outliers",
     "reading_arrival_lag", "meter_interval_completeness", "load_rollup_hierarchy", "archive_bids",
     "upsert_bid_history", "ingest_meter_readings", "load_meter_registry", "price_coverage_gaps",
-    "bid_curves", "element_link_groups", "backfill_bid_snapshots",
+    "bid_curves", "element_link_groups", "backfill_bid_snapshots", "recompute_finished_day",
+    "gap_filled_element_load", "element_load_restatement", "bid_strategy_backtest", "client_cost_statement", "bid_revision_trail", "element_reassignment_history",
+    "rolling_weekday_forecast", "forecast_backtest",
 ]
 
 

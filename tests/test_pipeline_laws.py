@@ -15,7 +15,7 @@ from loadbid.operators import forecast as FC
 from loadbid.operators import load as L
 from loadbid.plans import daily_run
 from loadbid.plans.store import (
-    BidStore, RunLedger, append_bid_history, read_bid_snapshots, read_day, read_history_table, seed_history,
+    BidStore, RunLedger, append_bid_history, read_bid_snapshot, read_bid_snapshots, read_day, read_history_table, seed_history,
     upsert_bid_history, write_bid_snapshot,
 )
 from loadbid import schemas
@@ -121,6 +121,28 @@ def test_a_merge_whose_write_fails_loses_no_history(spark, scratch_dir):
     assert rows() == [(day, 1, 9.0), (day, 1, 9.0), (day, 2, 2.0), (other, 1, 3.0)]
 
 
+def test_recomputing_a_day_replaces_its_history_once(spark, tables, scratch_dir):
+    readings, registry, prices, history = tables
+    store = _store(scratch_dir)
+    day = jobs.DELIVERY_DAY
+    seed_history(history, store)
+    daily_run.daily_bid_run(
+        spark, store, readings.where(readings.loaded_at <= jobs.AS_OF_CUTOFF), registry, prices, jobs.RUN_DAY, jobs.SITE)
+    append_bid_history(B.as_history_rows(read_bid_snapshot(spark, store, day)), store, day, "by-hand")
+    first = {(r.zone, r.element, r.hour): r.bid_mwh for r in read_bid_snapshot(spark, store, day).collect()}
+    others = sorted(map(str, read_history_table(spark, store).where(F.col("bid_date") != day).collect()))
+    results = []
+    for _ in range(2):
+        changed = daily_run.recompute_finished_day(spark, store, readings, registry, prices, day, jobs.SITE).collect()
+        assert all(r.first_bid_mwh == first.get((r.zone, r.element, r.hour)) for r in changed)
+        archived = read_history_table(spark, store)
+        assert archived.where(F.col("bid_date") == day).count() == len(changed)
+        assert sorted(map(str, archived.where(F.col("bid_date") != day).collect())) == others
+        results.append(sorted(map(str, changed)))
+    assert results[0] == results[1]
+    assert any(r.first_bid_mwh != r.bid_mwh for r in changed)
+
+
 def test_as_of_forecast_with_late_cutoff_equals_forecast(tables):
     readings, registry, _, _ = tables
     late = dt.datetime(2100, 1, 1)

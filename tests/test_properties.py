@@ -2,6 +2,8 @@
 
 import os
 from collections import defaultdict
+from datetime import timedelta
+from statistics import mean
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from loadbid import jobs, schemas
 from loadbid.operators import load as L
 from loadbid.operators.learned import same_weekday_baseline
+from loadbid.operators.prices import market_prices
 from loadbid.operators.registry import element_link_groups
 from loadbid.settings import BidSettings
 from tests.conftest import data_root
@@ -111,6 +114,24 @@ def test_learned_forecast_beats_same_weekday_baseline(spark):
     assert row.model <= row.base
 
 
+@pytest.mark.parametrize("data", ["sf0.01", "sf0.1", "odd"])
+def test_learned_price_gaps_beat_the_two_day_mean(spark, data):
+    predicted = jobs.learned_price_gap_forecast(spark, _dir(data)).toPandas()
+    days = market_prices(jobs.prices_of(spark, _dir(data)), jobs.TRAIN_FIRST_DAY, jobs.PRICE_TEST_LAST_DAY).toPandas()
+    by_key = days.set_index(["zone", "price_date", "hour"])[["da_price", "rt_price"]]
+    mae = base = 0.0
+    for r in predicted.itertuples():
+        earlier = [by_key.loc[k] for k in ((r.zone, r.price_date - timedelta(days=d), r.hour_ending - 1) for d in (7, 14))
+                   if k in by_key.index]
+        da, rt = (mean(e[c] for e in earlier if e[c] == e[c]) if any(e[c] == e[c] for e in earlier) else None
+                  for c in ("da_price", "rt_price"))
+        mae += abs(r.da_price - r.rt_price - r.predicted_gap)
+        base += abs(r.da_price - r.rt_price - (0.0 if da is None or rt is None else da - rt))
+    assert len(predicted) > 0 and predicted.predicted_gap.notna().all()
+    assert predicted.price_date.min() > jobs.PRICE_TRAIN_LAST_DAY
+    assert mae <= base
+
+
 readings_strategy = st.lists(
     st.tuples(
         st.integers(1, 4), st.integers(0, 3), st.sampled_from(["00:15:00", "24:00:00", "0 days 07:00:00", "bad", None]),

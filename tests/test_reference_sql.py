@@ -29,3 +29,14 @@ def test_outage_sessions_match_reference_sql(spark):
     actual = meter_outage_sessions(clean_readings(jobs.readings_of(spark, data_dir))).toPandas()
     expected = duckdb_result(data_dir, jobs.reference_sql("meter_outage_sessions"))[list(actual.columns)]
     assert_same_rows(actual, expected)
+
+
+def test_holiday_is_bid_with_sundays_under_its_own_rules(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    sent = jobs.holiday_bid_run(spark, data_dir)
+    assert sent.where("n_steps != size(steps)").count() == 0
+    assert sent.where("request_xml not like '%<clvParticipante>P7304</clvParticipante>%'").count() == 0
+    steps = sent.selectExpr("bid_date", "zone", "element", "participant", "inline(steps)").selectExpr(
+        "bid_date", "zone", "element", "participant", "hora", "demandaFijaMw as mwh").toPandas()
+    assert len(steps) > 0
+    assert_same_rows(steps, duckdb_result(data_dir, jobs.reference_sql("holiday_bid_steps")))

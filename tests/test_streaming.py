@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from loadbid import schemas
 from loadbid.operators import load as L
 from loadbid.settings import BidSettings
-from loadbid.streaming import alerts, dedup, element_load, ingest, monitor, settled
-from loadbid.streaming.feeds import price_stream, reading_stream, run
+from loadbid.streaming import alerts, current_prices, dedup, element_load, ingest, monitor, settled
+from loadbid.streaming.feeds import price_feed_stream, price_stream, reading_stream, run
 
 SETTINGS = BidSettings(excluded_clients=("GONE",), loss_factors=(("LOSSY", 0.5),))
 T0 = dt.datetime(2024, 3, 2, 1, 0, 0)
@@ -142,6 +142,25 @@ def test_alert_is_replaced_then_withdrawn(spark, scratch_dir):
     assert got[3].direction == "da_high" and got[3].spread == float("inf")
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0, 1)])
+def test_current_prices_do_not_depend_on_the_order_of_arrival(spark, scratch_dir, order):
+    root = f"{scratch_dir}/prices-{uuid.uuid4().hex[:8]}"
+    day, nan = dt.date(2024, 3, 1), float("nan")
+    # Made-up publications: a correction, a tie in time, a price that comes back, rows that don't count.
+    files = [
+        [("Z", day, 1, "mda", 10.0, T0), ("Z", day, 2, "mtr", 5.0, T0), ("Z", day, 3, "mda", None, T0)],
+        [("Z", day, 1, "mda", 12.0, T0 + dt.timedelta(hours=1)), ("Z", day, 2, "mtr", 6.0, T0), ("Z", day, 25, "mda", 1.0, T0)],
+        [("Z", day, 1, "mda", 10.0, T0 + dt.timedelta(hours=2)), ("Z", day, 1, "mda", nan, T0 + dt.timedelta(hours=3)),
+         ("Z", day, 1, "MDA", 99.0, T0 + dt.timedelta(hours=4))],
+    ]
+    for i in order:
+        spark.createDataFrame(files[i], schemas.PRICE_FEED).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        run(current_prices.start_current_prices(price_feed_stream(spark, f"{root}/landing", 1), f"{root}/out", f"{root}/chk"))
+    got = {tuple(r) for r in current_prices.read_current_prices(spark, f"{root}/out").collect()}
+    assert got == {
+        ("Z", day, 1, "mda", 10.0, T0 + dt.timedelta(hours=2), 10.0, 2), ("Z", day, 2, "mtr", 6.0, T0, 5.0, 2)}
+
+
 def test_dedup_moves_an_identity_when_an_earlier_copy_arrives_late(spark, scratch_dir):
     root = f"{scratch_dir}/dedup-late-{uuid.uuid4().hex[:8]}"
     landing = f"{root}/landing"
