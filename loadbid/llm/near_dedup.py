@@ -175,7 +175,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, bands: i
     classes = classes.checkpoint()
     pairs = _pivot_pairs(usable.join(classes, ["doc_id", *SET_KEY]).select("node", "bands")).checkpoint()
 
-    members = pairs.select(F.col("pivot").alias("node")).unionByName(pairs.select("node")).distinct()
+    members = pairs.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
     sets = shingle_sets(_rows_once(docs.select("doc_id", "text"), usable), classes.join(members, "node"), width).checkpoint()
     links = _linked(pairs, sets, percent).checkpoint()
     found = connected_components(links, "pivot", "node").checkpoint()
