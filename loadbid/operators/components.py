@@ -3,8 +3,8 @@
 Alternates two star contractions: every node points its larger neighbours at
 the smallest node it knows, then its smaller ones. Each pass is one grouped
 minimum and one join, so no neighbourhood is gathered in a task, and the number
-of passes grows with the logarithm of the graph's depth. It runs until no link
-changes.
+of passes grows with the logarithm of the graph's depth. It ends as soon as every
+node has one link, to the smallest node of its component.
 """
 
 from __future__ import annotations
@@ -21,12 +21,8 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     """
     ends = links.select(F.col(left).alias("x"), F.col(right).alias("y"))
     edges = _oriented(ends).distinct().checkpoint()
-    state = _fingerprint(edges)
-    while state[0]:
+    while not _settled(edges):
         edges = _small_star(_large_star(edges)).checkpoint()
-        previous, state = state, _fingerprint(edges)
-        if state == previous:
-            break
     roots = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 
@@ -36,23 +32,26 @@ def _oriented(ends: DataFrame) -> DataFrame:
         F.greatest("x", "y").alias("high"), F.least("x", "y").alias("low"))
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """`(node, other)`: each link as seen from both of its ends."""
+    seen = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (("high", "low"), ("low", "high"))]
+    return edges.select(F.inline(F.array(*seen)))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the smallest node around it."""
-    both = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
-        edges.select(F.col("low").alias("node"), F.col("high").alias("other")))
-    least = both.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("m"))
-    larger = both.where(F.col("other") > F.col("node"))
-    return larger.join(least, "node").select(F.col("other").alias("high"), F.col("m").alias("low")).distinct()
+    """Link each node's larger neighbours to the smallest node around it. Links may repeat, but are no more than before."""
+    least = _both_ways(edges).groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("m"))
+    return edges.join(least.withColumnRenamed("node", "low"), "low").select("high", F.col("m").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("m"))
-    moved = edges.join(least, "high").select(F.col("low").alias("x"), F.col("m").alias("y"))
-    return _oriented(moved.unionByName(least.select(F.col("high").alias("x"), F.col("m").alias("y")))).distinct()
+    moved = edges.join(least, "high").select(F.explode(F.array("high", "low")).alias("x"), F.col("m").alias("y"))
+    return _oriented(moved).distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Count and order-free checksum of the links: equal when nothing changed."""
-    mixed = F.xxhash64("high", "low").cast("decimal(38,0)")
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(mixed)).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node that has a smaller neighbour has no other neighbour. `edges` must be distinct."""
+    nodes = _both_ways(edges).groupBy("node").agg(F.min("other").alias("least"), F.count(F.lit(1)).alias("links"))
+    return nodes.where("least < node and links > 1").agg(F.count(F.lit(1))).first()[0] == 0
