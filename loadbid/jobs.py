@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loadbid.operators import (
     anomaly, approx, bids, forecast, gaps, history, journal, learned, learned_prices, load, prices, quality,
-    registrations, registry, strategies,
+    registrations, registry, risk, settlement, strategies,
 )
 from loadbid.operators.sql import reference_sql as render
 from loadbid.plans import daily_run
@@ -51,6 +51,7 @@ AS_OF_CUTOFF = dt.datetime(2026, 11, 27, 0, 0, 0)
 HISTORY_FIRST_DAY = dt.date(2026, 11, 3)
 READING_FIRST_DAY = dt.date(2026, 10, 19)
 BACKTEST_LAST_DAY = dt.date(2026, 11, 29)
+RISK_LAST_DAY = dt.date(2026, 11, 27)  # the last day with prices of both markets
 
 
 def readings_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,6 +401,29 @@ def bid_revision_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return journal.bid_revision_trail(journal_of(spark, data_dir))
 
 
+def bid_revision_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journal.bid_revision_value(journal_of(spark, data_dir), prices_of(spark, data_dir))
+
+
+def rebuild_bid_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a history that holds each bid in force once, and report what the given one got wrong."""
+    store = fresh_store(spark, data_dir, "rebuild_bid_history")
+    seed_history(journal.rebuilt_history(journal_of(spark, data_dir), history_of(spark, data_dir)), store, "rebuilt")
+    return journal.history_audit(journal_of(spark, data_dir), history_of(spark, data_dir))
+
+
+def settlement_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return settlement.settlement_restatements(
+        history_of(spark, data_dir), readings_of(spark, data_dir), registry_of(spark, data_dir),
+        price_feed_of(spark, data_dir), SITE)
+
+
+def bid_cost_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.bid_cost_at_risk(
+        readings_of(spark, data_dir), registry_of(spark, data_dir), prices_of(spark, data_dir),
+        DELIVERY_DAY, HISTORY_FIRST_DAY, RISK_LAST_DAY, SITE)
+
+
 def bid_factor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.bid_factor_audit(history_of(spark, data_dir), SITE)
 
@@ -486,6 +510,7 @@ _SQL_RANGES = {
     "rolling_weekday_forecast": (READING_FIRST_DAY, DELIVERY_DAY),
     "gap_filled_element_load": (READING_FIRST_DAY, BACKTEST_LAST_DAY),
     "bid_strategy_backtest": (HISTORY_FIRST_DAY, BACKTEST_LAST_DAY),
+    "bid_cost_at_risk": (HISTORY_FIRST_DAY, RISK_LAST_DAY),
 }
 
 REFERENCE_SQL_JOBS = [
@@ -505,6 +530,7 @@ REFERENCE_SQL_JOBS = [
     "reading_value_outliers", "reactive_power_factor", "backfill_bid_snapshots", "bid_curves",
     "element_link_groups", "recompute_finished_day", "gap_filled_element_load", "element_load_restatement",
     "bid_strategy_backtest", "client_cost_statement", "bid_revision_trail", "element_reassignment_history",
+    "bid_revision_value", "rebuild_bid_history", "settlement_restatements", "bid_cost_at_risk",
 ]
 
 # Streaming jobs whose final table has a reference statement of its own.

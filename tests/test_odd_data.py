@@ -18,6 +18,7 @@ ODD_JOBS = [
     "bid_curves", "element_link_groups", "backfill_bid_snapshots", "recompute_finished_day",
     "gap_filled_element_load", "element_load_restatement", "bid_strategy_backtest", "client_cost_statement", "bid_revision_trail", "element_reassignment_history",
     "rolling_weekday_forecast", "forecast_backtest",
+    "bid_revision_value", "rebuild_bid_history", "settlement_restatements", "bid_cost_at_risk",
 ]
 
 

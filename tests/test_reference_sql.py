@@ -40,3 +40,14 @@ def test_holiday_is_bid_with_sundays_under_its_own_rules(spark):
         "bid_date", "zone", "element", "participant", "hora", "demandaFijaMw as mwh").toPandas()
     assert len(steps) > 0
     assert_same_rows(steps, duckdb_result(data_dir, jobs.reference_sql("holiday_bid_steps")))
+
+
+def test_rebuilt_history_holds_each_bid_in_force_once(spark):
+    from loadbid.operators.journal import history_audit, rebuilt_history
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    log, old = jobs.journal_of(spark, data_dir), jobs.history_of(spark, data_dir)
+    rebuilt = rebuilt_history(log, old)
+    found = {r["status"]: r["count"] for r in history_audit(log, rebuilt).groupBy("status").count().collect()}
+    assert found.pop("right") == rebuilt.count() > 0
+    assert set(found) <= {"withdrawn"}
