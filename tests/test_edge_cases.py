@@ -180,3 +180,18 @@ def test_hour_arithmetic_ignores_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.h == pytest.approx(2.5 + 0.5 / 3600)
     assert row.back == "2026-03-08 02:30:00.5"
+
+
+def test_extract_is_ordered_by_zone_date_and_time(spark):
+    from loadbid.operators.load import consumption_extract
+
+    day = dt.date(2026, 11, 30)
+    loaded = dt.datetime(2026, 11, 29)
+    readings = spark.createDataFrame([
+        (point, day - dt.timedelta(days=back), time, 1.0, None, loaded)
+        for point in (1, 2, 3) for back in (1, 3, 2) for time in ("12:00:00", None, "01:00:00")], schemas.READINGS)
+    registry = spark.createDataFrame(
+        [(1, "Z2", "E", "C", "M1"), (2, "Z1", "E", "C", "M2"), (3, None, "E", "C", "M3")], schemas.REGISTRY)
+    rows = [(r["zone"] or "", r["read_date"], r["read_time"] or "")
+            for r in consumption_extract(readings, registry, day, BidSettings()).collect()]
+    assert len(rows) == 27 and rows == sorted(rows)
