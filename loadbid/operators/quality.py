@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbid.functions.times import hours_between, midnight, normalized_time, valid_time
+from loadbid.functions.times import hours_between, midnight, time_parts, valid_time
 from loadbid.operators.joins import join_dimension
 from loadbid.operators.load import valid_readings
 from loadbid.operators.ranks import value_at_rank
@@ -153,18 +153,27 @@ def reactive_power_factor(readings: DataFrame, threshold: float = 0.9) -> DataFr
     )
 
 
-def meter_interval_completeness(readings: DataFrame) -> DataFrame:
-    times = (
+def times_by_mark(readings: DataFrame) -> DataFrame:
+    """Valid readings per service point, day and second of the hour, with the hours read there as bits.
+
+    Bit h of `hours` stands for hour h (24 included), so a day of hourly readings is one row of fixed size.
+    """
+    hour, minute, second = time_parts(F.col("read_time"))
+    return (
         valid_readings(readings)
-        .withColumn("norm_time", normalized_time(F.col("read_time")))
-        .groupBy("client_id", "read_date", "norm_time", "hour")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .withColumn("mark", minute * 60 + second)
+        .groupBy("client_id", "read_date", "mark")
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), hour)).alias("hours"), F.count(F.lit(1)).alias("cnt"))
     )
-    return times.groupBy("client_id", "read_date").agg(
-        F.count(F.lit(1)).alias("n_times"),
-        F.countDistinct("hour").alias("n_hours"),
+
+
+def meter_interval_completeness(readings: DataFrame) -> DataFrame:
+    # 24:00:00 is a time of its own but falls in clock hour 0.
+    clock_hours = F.col("hours").bitwiseAND((1 << 24) - 1).bitwiseOR(F.shiftright("hours", 24))
+    return times_by_mark(readings).groupBy("client_id", "read_date").agg(
+        F.sum(F.bit_count("hours")).cast("long").alias("n_times"),
+        F.bit_count(F.bit_or(clock_hours)).cast("long").alias("n_hours"),
         F.sum("cnt").cast("long").alias("n_rows"),
     ).withColumn("complete", F.col("n_hours") == 24).select(
         "client_id", "read_date", "n_times", "n_hours", "complete", "n_rows"
     )
-

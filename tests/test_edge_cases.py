@@ -12,6 +12,7 @@ from loadbid.functions.spread import bid_factor, price_spread
 from loadbid.functions.times import normalized_time, reading_hour, valid_time
 from loadbid.operators import bids as B
 from loadbid.operators import forecast as FC
+from loadbid.operators import quality as Q
 from loadbid.plans import store as S
 from loadbid.settings import BidSettings
 from tests import golden as G
@@ -195,3 +196,13 @@ def test_extract_is_ordered_by_zone_date_and_time(spark):
     rows = [(r["zone"] or "", r["read_date"], r["read_time"] or "")
             for r in consumption_extract(readings, registry, day, BidSettings()).collect()]
     assert len(rows) == 27 and rows == sorted(rows)
+
+
+def test_a_day_of_hourly_readings_is_grouped_into_one_row(spark):
+    day, loaded = dt.date(2026, 11, 2), dt.datetime(2026, 11, 3, 1)
+    times = [f"{h:02d}:00:00" for h in range(1, 25)] + ["0:0:0", "00:00:00", "07:15:00"]
+    readings = spark.createDataFrame([(1, day, t, 1.0, 0.0, loaded) for t in times], schemas.READINGS)
+    grouped = {r.mark: (r.hours, r.cnt) for r in Q.times_by_mark(readings).collect()}
+    assert grouped == {0: ((1 << 25) - 1, 26), 900: (1 << 7, 1)}
+    row = Q.meter_interval_completeness(readings).first()
+    assert (row.n_times, row.n_hours, row.complete, row.n_rows) == (26, 24, True, 27)
