@@ -211,3 +211,20 @@ def test_monitor_counts_files_that_arrive_out_of_order(spark, scratch_dir):
         run(monitor.start_arrival_monitor(reading_stream(spark, f"{root}/landing", 1), f"{root}/out", f"{root}/chk"))
     written = monitor.read_monitor(spark, f"{root}/out").collect()
     assert {(r.window_start, r.n_rows) for r in written} == {(T0 + dt.timedelta(hours=h), 1) for h in (2, 10, 30)}
+
+
+def test_rows_of_one_arrival_hour_share_their_settlement_window(spark):
+    day = dt.date(2024, 3, 1)
+    rows = spark.createDataFrame(
+        [("Z1", day, 1.0, dt.datetime(2024, 3, 3, 22, m, 7, m)) for m in range(60)]
+        + [("Z1", day, 1.0, dt.datetime(2024, 3, 3, 23, 59, 59, 999999)), ("Z1", day, 1.0, dt.datetime(2024, 3, 4))],
+        "zone string, read_date date, kwh double, loaded_at timestamp_ntz")
+    windows = settled.counted_rows(rows, 3).groupBy("arrived", "hours_open").count().orderBy("arrived").collect()
+    assert [(r.hours_open, r["count"]) for r in windows] == [(2, 60), (1, 1)]
+
+
+def test_dedup_shuffles_a_batch_once(spark):
+    first = dedup.first_arrivals_by_file(_all_readings(spark), 3)
+    assert first._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert first.exceptAll(dedup.first_arrivals(_all_readings(spark))).count() == 0
+    assert first.count() == dedup.first_arrivals(_all_readings(spark)).count()
