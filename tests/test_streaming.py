@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadbid import schemas
 from loadbid.operators import load as L
 from loadbid.settings import BidSettings
-from loadbid.streaming import alerts, current_prices, dedup, element_load, ingest, monitor, settled
+from loadbid.streaming import alerts, current_prices, dedup, element_load, ingest, monitor, sessions, settled
 from loadbid.streaming.feeds import price_feed_stream, price_stream, reading_stream, run
 
 SETTINGS = BidSettings(excluded_clients=("GONE",), loss_factors=(("LOSSY", 0.5),))
@@ -228,3 +228,34 @@ def test_dedup_shuffles_a_batch_once(spark):
     assert first._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert first.exceptAll(dedup.first_arrivals(_all_readings(spark))).count() == 0
     assert first.count() == dedup.first_arrivals(_all_readings(spark)).count()
+
+
+def _stamps(spark, stamps):
+    rows = [(cid, ts.isoformat(" ")) for cid, ts in stamps]
+    return spark.createDataFrame(rows, "client_id long, t string").select("client_id", F.expr("cast(t as timestamp_ntz)").alias("read_ts"))
+
+
+def test_sessions_are_found_from_one_row_per_block_of_hours(spark):
+    feed = _stamps(spark, [(1, T0 + dt.timedelta(minutes=m)) for m in range(2 * 24 * 60)])
+    assert sessions.reading_blocks(feed, 3.0).count() <= 2 * 24 / 3 + 1
+    assert [tuple(r) for r in sessions.meter_outage_sessions(feed).collect()] == [
+        (1, T0, T0 + dt.timedelta(minutes=2 * 24 * 60 - 1), 2 * 24 * 60, None)]
+
+
+@pytest.mark.parametrize("gap_hours", [0.5, 1.0, 2.5, 3.0])
+def test_sessions_split_only_at_longer_silences(spark, gap_hours):
+    silence, second = dt.timedelta(hours=gap_hours), dt.timedelta(seconds=1)
+    steps = [silence, second, silence + second, silence - second, silence, silence + second, dt.timedelta(0), silence]
+    stamps, expected = [], []
+    for cid, start in ((1, T0), (2, dt.datetime(1969, 12, 31, 22, 59, 59))):
+        at = start
+        stamps.append((cid, at))
+        expected.append([cid, at, at, 1, None])
+        for step in steps * 3:
+            if step > silence:
+                expected.append([cid, at + step, at + step, 0, pytest.approx(step.total_seconds() / 3600)])
+            at += step
+            stamps.append((cid, at))
+            expected[-1][2:4] = [at, expected[-1][3] + 1]
+    found = sessions.meter_outage_sessions(_stamps(spark, stamps), gap_hours).orderBy("client_id", "session_start")
+    assert [list(r) for r in found.collect()] == expected
